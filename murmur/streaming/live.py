@@ -29,11 +29,13 @@ EVENT_TIME_DELAY = "4 days"
 NO_TIME_TYPE = -1
 
 
-def timed_messages(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+def timed_messages(envelopes: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Distinct records that carry a time and a channel, parsed to
-    ``channel, message, timestamp``."""
-    env = drop_redeliveries(envelopes) if dedupe else envelopes
-    env = env.where(F.col("timestampType") != NO_TIME_TYPE)
+    ``channel, message, timestamp``, with an event-time watermark ``delay``
+    behind the latest record time. Re-delivered copies are dropped with state
+    bounded by that same watermark."""
+    env = envelopes.where(F.col("timestampType") != NO_TIME_TYPE).withWatermark("timestamp", delay)
+    env = env.dropDuplicatesWithinWatermark(list(KEY_COLUMNS))
     return parse_messages(env).where(F.col("channel").isNotNull())
 
 
@@ -53,7 +55,7 @@ def dedup_redelivery(envelopes: DataFrame) -> DataFrame:
 
 def channel_minute_counts(envelopes: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Per channel and UTC minute: records, emitted once the minute is final."""
-    msgs = timed_messages(envelopes).withWatermark("timestamp", delay)
+    msgs = timed_messages(envelopes, delay)
     counts = msgs.groupBy(F.window("timestamp", "1 minute").alias("w"), "channel").agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -63,8 +65,7 @@ def channel_minute_counts(envelopes: DataFrame, delay: str = EVENT_TIME_DELAY) -
 def hourly_sentiment(envelopes: DataFrame, scorer: Callable[[str], float], delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Per channel and UTC hour: records, scored records and mean score,
     emitted once the hour is final."""
-    msgs = timed_messages(envelopes).withColumn("_s", scorer_udf(scorer)(F.col("message")))
-    msgs = msgs.withWatermark("timestamp", delay)
+    msgs = timed_messages(envelopes, delay).withColumn("_s", scorer_udf(scorer)(F.col("message")))
     agg = msgs.groupBy(F.window("timestamp", "1 hour").alias("w"), "channel").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("_s").alias("scored"),
@@ -78,7 +79,7 @@ def chat_sessions(envelopes: DataFrame, gap: str = "30 minutes", delay: str = EV
     ``gap``; each session is emitted once it is closed."""
     # A session window spans [t, t + gap) per record, so a neighbour exactly
     # ``gap`` later would start a new session; one microsecond more keeps it in.
-    msgs = timed_messages(envelopes).withWatermark("timestamp", delay)
+    msgs = timed_messages(envelopes, delay)
     sessions = msgs.groupBy(F.session_window("timestamp", f"{gap} 1 microsecond").alias("s"), "channel").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
@@ -97,8 +98,7 @@ def negative_alerts(
 ) -> DataFrame:
     """Per channel and tumbling ``window``: an alert when at least
     ``min_scored`` records are scored and their mean is at most ``threshold``."""
-    msgs = timed_messages(envelopes).withColumn("_s", scorer_udf(scorer)(F.col("message")))
-    msgs = msgs.withWatermark("timestamp", delay)
+    msgs = timed_messages(envelopes, delay).withColumn("_s", scorer_udf(scorer)(F.col("message")))
     agg = msgs.groupBy(F.window("timestamp", window).alias("w"), "channel").agg(
         F.count("_s").alias("scored"), F.avg(F.col("_s").cast("double")).alias("avg_score")
     )

@@ -24,11 +24,11 @@ def lexicon_validation(
     def common(df: DataFrame, source: str) -> DataFrame:
         tok = F.col("token")
         low = F.lower(tok)
-        dup = F.count(F.lit(1)).over(Window.partitionBy(low)) > 1
+        df = df.withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy(low)))
         checks = [
             ("not_lower", tok != low),
             ("blank", tok.isNull() | (tok == "") | F.regexp_like(tok, F.lit(tx.WS_CLASS))),
-            ("duplicate", dup),
+            ("duplicate", F.col("_same") > 1),
         ]
         return df.select(
             F.lit(source).alias("source"),

@@ -50,6 +50,17 @@ def landed_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
     return landed_rows(drop_redeliveries(envelopes) if dedupe else envelopes)
 
 
+def spread_by_hour(rows: DataFrame, writers_per_hour: int = 1) -> DataFrame:
+    """Route each hour's rows to ``writers_per_hour`` tasks before a
+    partitioned sink, so a micro-batch writes about that many files per hour
+    it touches instead of one per task and hour. More than one writer spreads
+    a heavy hour (e.g. a large first batch) over several tasks."""
+    if writers_per_hour <= 1:
+        return rows.repartition(*tables.HOUR_KEYS)
+    salt = F.pmod(F.xxhash64("channel", "message", "timestamp"), F.lit(writers_per_hour))
+    return rows.repartition(*tables.HOUR_KEYS, salt)
+
+
 def start_file_sink(
     df: DataFrame,
     path: str,
@@ -82,10 +93,13 @@ def ingest_job(
     trigger: dict | None = None,
     dedupe: bool = True,
     sink_options: dict | None = None,
+    writers_per_hour: int = 1,
 ) -> StreamingQuery:
     """Start the topic-to-raw-table stream. ``trigger={"availableNow": True}``
-    processes what is available and stops; the default runs every 10 seconds."""
-    rows = landed_stream(topic.read_stream(spark), dedupe)
+    processes what is available and stops; the default runs every 10 seconds.
+    Bound the size of each micro-batch with the topic's
+    ``max_offsets_per_trigger`` (or ``max_files_per_trigger``)."""
+    rows = spread_by_hour(landed_stream(topic.read_stream(spark), dedupe), writers_per_hour)
     return start_file_sink(rows, raw_path, checkpoint, trigger, tables.HOUR_KEYS, options=sink_options)
 
 

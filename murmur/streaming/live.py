@@ -77,10 +77,11 @@ def hourly_sentiment(envelopes: DataFrame, scorer: Callable[[str], float], delay
 def chat_sessions(envelopes: DataFrame, gap: str = "30 minutes", delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Per channel, bursts of records whose neighbouring times differ by at most
     ``gap``; each session is emitted once it is closed."""
-    # A session window spans [t, t + gap) per record, so a neighbour exactly
-    # ``gap`` later would start a new session; one microsecond more keeps it in.
+    # Spark merges a record into a session when it starts at or before the
+    # session's end (last time + gap), so a neighbour exactly ``gap`` later
+    # stays in the session.
     msgs = timed_messages(envelopes, delay)
-    sessions = msgs.groupBy(F.session_window("timestamp", f"{gap} 1 microsecond").alias("s"), "channel").agg(
+    sessions = msgs.groupBy(F.session_window("timestamp", gap).alias("s"), "channel").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),

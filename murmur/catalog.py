@@ -429,3 +429,30 @@ def scorer_label_agreement(spark, data_dir):
 def lexicon_calibration(spark, data_dir):
     lex, _ = lists(spark, data_dir)
     return ratings.lexicon_calibration(_t(spark, data_dir, "rated_messages"), lex)
+
+
+# --------------------------------------------------------------------------
+# Learnt models
+# --------------------------------------------------------------------------
+
+
+def sentiment_classifier(spark, data_dir):
+    """Train on rated chat (held-out split by text length), save the model,
+    print the held-out accuracy, and label every distinct raw message."""
+    from murmur.operators import learning
+
+    result = learning.train_sentiment_classifier(
+        _t(spark, data_dir, "rated_messages"), raw(spark, data_dir), model_path=scratch_path(spark, "classifier")
+    )
+    print(
+        f"sentiment classifier: trained on {result.train_messages} messages; held-out accuracy "
+        f"{result.held_out_accuracy:.4f} on {result.held_out_messages} (most common label share "
+        f"{result.held_out_majority_share:.4f}); model saved to {result.model_path}"
+    )
+    return result.labels
+
+
+def message_topic_clusters(spark, data_dir):
+    from murmur.operators import learning
+
+    return learning.message_topics(raw(spark, data_dir))

@@ -1,6 +1,6 @@
 """One submit command for every job, driven by a settings file.
 
-    spark-submit -m murmur.plans.entry_point <job> <settings.json>
+    spark-submit --py-files murmur.zip murmur/plans/entry_point.py <job> <settings.json>
 
 The settings file holds the brokers and topic, the raw and processed table
 locations, the lexicon and modifier locations, the object-store endpoint and

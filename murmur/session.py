@@ -70,11 +70,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Python UDFs defined here are unpickled on executors, which must be able to
     import the package. When the job was not submitted with the package on
-    ``--py-files``, a zip of it is added to the context, and Spark distributes
-    it to every executor."""
+    ``--py-files``, a zip of the installed package is built on the driver and
+    added to the context, and Spark distributes it to every executor."""
     sc = spark.sparkContext
     if getattr(sc, _SHIPPED_ATTR, False):
         return
+    submitted = sc.getConf().get("spark.submit.pyFiles", "") or ""
+    if "murmur" in submitted:
+        setattr(sc, _SHIPPED_ATTR, True)
+        return
     import os
     import zipfile
 

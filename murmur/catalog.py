@@ -183,6 +183,22 @@ def ingest_job(spark, data_dir):
     return tables.parquet_scan(spark, out)
 
 
+def micro_batch_trigger(spark, data_dir):
+    """Run the landing stream on a processing-time trigger (small files per
+    trigger, so several micro-batches), wait until all available input is
+    processed, stop it and read the table back."""
+    topic = Topic(name=DEFAULT_TOPIC, path=data_dir, path_glob=f"{ENVELOPES}.parquet", max_files_per_trigger=1)
+    out, ck = scratch_path(spark, "raw"), scratch_path(spark, "ingest-ck")
+    query = ingest.ingest_job(spark, topic, out, ck, {"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return tables.parquet_scan(spark, out)
+
+
 def ingest_backfill(spark, data_dir):
     out = scratch_path(spark, "raw")
     ingest.ingest_backfill(spark, envelope_topic(data_dir), out)

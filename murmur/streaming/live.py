@@ -6,10 +6,18 @@ be started with :func:`murmur.plans.ingest.start_file_sink` or published with
 :meth:`Topic.publish_stream`.
 
 * Scoring is a narrow, stateless step (an Arrow-batched UDF per micro-batch).
-* Re-deliveries are dropped with state bounded by a processing-time watermark.
+* On the landing, scoring and publishing streams, re-deliveries are dropped
+  with state bounded by a processing-time watermark, so records of any event
+  time pass. A Kafka source reads each offset once; the dedup exists for
+  replayed mirrors of a topic and can be turned off with ``dedupe=False``.
 * Windowed counts, sentiment, sessions and alerts use an event-time watermark
-  (default 4 days behind the latest record time) and append mode, so each
-  window or session is written exactly once, when it can no longer change.
+  (default 4 days behind the latest record time), dedup within it, and append
+  mode, so each window or session is written exactly once, when it can no
+  longer change. Records without a time are left out of these.
+
+Large state belongs in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), as set by
+:func:`murmur.session.build_session`.
 """
 
 from __future__ import annotations
@@ -132,7 +140,6 @@ def read_published_scores(records: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "KEY_COLUMNS",
     "channel_minute_counts",
     "chat_sessions",
     "dedup_redelivery",

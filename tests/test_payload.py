@@ -130,3 +130,20 @@ def test_window_bounds_and_time_zone_independence(spark):
             assert back == "{2024-05-01 13:00:00, 2024-05-01 14:00:00}"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_quality_classes_and_quarantine_cover_every_record(spark, mid_dir):
+    from murmur import catalog
+    from murmur.sources.topics import distinct_records
+
+    env = catalog._t(spark, mid_dir, "chat_envelopes")
+    live = distinct_records(env.where(F.col("topic") == "live_chat"))
+    n = live.count()
+    report = topic_reports.payload_quality_report(env)
+    classes = [c for c in report.columns if c not in ("hour", "records")]
+    bad_rows = report.where(sum(F.col(c) for c in classes) != F.col("records")).count()
+    assert bad_rows == 0
+    assert report.agg(F.sum("records")).first()[0] == n
+    good, bad = topic_reports.split_quarantine(env)
+    assert good.count() + bad.count() == n
+    assert good.join(bad, ["partition", "offset"], "inner").count() == 0

@@ -81,9 +81,11 @@ class Settings:
         return list(self.raw.get("channels") or [])
 
 
-def session_for(settings: Settings, app_name: str, master: str | None = None) -> SparkSession:
-    """A session carrying the object-store settings as ``spark.hadoop.*``."""
-    return build_session(app_name, master, settings.store().session_conf())
+def session_for(settings: Settings, app_name: str, master: str | None = None, streaming: bool = False) -> SparkSession:
+    """A session carrying the object-store settings as ``spark.hadoop.*``;
+    the streaming landing job also uploads in 100 MiB parts."""
+    store = settings.store().for_stream() if streaming else settings.store()
+    return build_session(app_name, master, store.session_conf())
 
 
 def run_job(spark: SparkSession, job: str, settings: Settings, trigger: dict | None = None):
@@ -115,7 +117,7 @@ def main(argv: list[str] | None = None) -> int:
     job, path = args
     settings = Settings.load(path)
     settings.require(job)
-    spark = session_for(settings, f"murmur-{job}")
+    spark = session_for(settings, f"murmur-{job}", streaming=(job == "ingest"))
     result = run_job(spark, job, settings)
     if job == "ingest":
         result.awaitTermination()

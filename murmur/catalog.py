@@ -300,6 +300,10 @@ def copypasta_detection(spark, data_dir):
     return tokens.copypasta_detection(raw(spark, data_dir))
 
 
+def copypasta_communities(spark, data_dir):
+    return tokens.copypasta_communities(raw(spark, data_dir))
+
+
 def spam_burst_detection(spark, data_dir):
     return activity.spam_burst_detection(raw(spark, data_dir))
 

@@ -152,3 +152,44 @@ def copypasta_detection(raw: DataFrame, min_chars: int = 40, min_rows: int = 10,
         )
         .where((F.col("occurrences") >= min_rows) & (F.col("channels") >= min_channels))
     )
+
+
+def copypasta_communities(raw: DataFrame, min_chars: int = 40) -> DataFrame:
+    """Communities of channels joined through shared copypasta: connected
+    components of the graph between channels and the long texts (trimmed, at
+    least ``min_chars`` code points) they pasted, restricted to texts pasted
+    in two or more channels. One row per such channel: ``component`` is the
+    smallest channel name in its community, ``size`` the number of channels.
+
+    Components come from min-label propagation on the channel-text edges:
+    each round a text takes the smallest label of its channels and a channel
+    the smallest label of its texts. Both steps are grouped aggregations with
+    partial aggregation, so a text pasted everywhere or a very busy channel
+    never needs its pairs listed. Each round's labels are checkpointed (one
+    row per channel), which also keeps lineage short; the loop ends when no
+    label changes, after at most as many rounds as the longest path."""
+    from murmur.session import checkpoint_root
+
+    checkpoint_root(raw.sparkSession)
+    rows = raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull()).select(
+        "channel", tx.trim_white_space(F.col("message")).alias("text")
+    ).where(F.char_length("text") >= min_chars)
+    pairs = rows.distinct()
+    shared = pairs.groupBy("text").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("text")
+    edges = pairs.join(shared, "text", "left_semi").checkpoint()
+    labels = edges.select("channel").distinct().withColumn("label", F.col("channel"))
+    while True:
+        text_label = edges.join(labels, "channel").groupBy("text").agg(F.min("label").alias("tl"))
+        offered = edges.join(text_label, "text").groupBy("channel").agg(F.min("tl").alias("offer"))
+        nxt = labels.join(offered, "channel", "left").select(
+            "channel",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
+        )
+        nxt = nxt.checkpoint()
+        moved = nxt.where("_moved").limit(1).count()
+        labels = nxt.drop("_moved")
+        if moved == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("channel", F.col("label").alias("component"), "size")

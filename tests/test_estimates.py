@@ -94,3 +94,40 @@ def test_propagation_matches_plain_python(spark):
         degree = sum(1 for (a, _b) in w if a == u)
         assert got[u][1] == degree
         assert abs(got[u][0] - val[u]) < 1e-9, u
+
+
+def test_copypasta_communities_match_union_find(spark, mid_dir):
+    raw = catalog.raw(spark, mid_dir)
+    got = {r.channel: (r.component, r.size) for r in tokens.copypasta_communities(raw).collect()}
+    texts = defaultdict(set)
+    for r in raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull()).collect():
+        t = r.message.strip("".join(chr(c) for c in tx.WHITE_SPACE_CODE_POINTS))
+        if len(t) >= 40:
+            texts[t].add(r.channel)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for chans in texts.values():
+        if len(chans) >= 2:
+            first, *rest = sorted(chans)
+            for c in rest:
+                parent[find(c)] = find(first)
+    groups = defaultdict(set)
+    for c in list(parent):
+        groups[find(c)].add(c)
+    want = {c: (min(g), len(g)) for g in groups.values() for c in g}
+    assert got == want
+
+
+def test_copypasta_communities_join_through_a_chain(spark):
+    # Made-up long pasted lines: a-b share one, b-c share another, d alone.
+    long1, long2, long3 = "x" * 41, "y" * 45, "z" * 50
+    rows = [("a", long1), ("b", long1), ("b", " " + long2 + " "), ("c", long2), ("d", long3), ("d", long3), ("e", "short")]
+    df = spark.createDataFrame(rows, "channel string, message string")
+    got = sorted(map(tuple, tokens.copypasta_communities(df).collect()))
+    assert got == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]

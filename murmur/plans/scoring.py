@@ -95,7 +95,7 @@ def incremental_scoring(
         .checkpoint()
     )
     todo = raw.join(F.broadcast(stale), hour_col, "left_semi")
-    scored = score_table(todo, lexicon, modifiers, scorer)
+    scored = score_table(todo, lexicon, modifiers, scorer).hint("rebalance", hour_col)
     (
         scored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

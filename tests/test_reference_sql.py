@@ -69,3 +69,19 @@ def test_distinct_estimates_within_tolerance(spark, mid_dir, name, exact_sql, ke
     for g, w in zip(got, want):
         assert g[:key_cols] == w[:key_cols]
         assert abs(g[i] - w[i]) <= 0.05 * w[i] + 2
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("topic_publish", "published_pairs"),
+    ("parquet_write", "raw_rows"),
+    ("parquet_stream_sink", "raw_rows"),
+    ("object_store_io", "raw_rows"),
+    ("hour_partitioned_write", "raw_rows_with_hour_keys"),
+    ("scoring_job", "sentiment_udf_column"),
+])
+def test_round_trips_match_reference_sql(spark, odd_dir, name, sql):
+    con = frames.duck_connection(odd_dir, TABLES)
+    df = getattr(catalog, name)(spark, odd_dir)
+    got = frames.spark_rows(df, 5)
+    want = frames.duck_rows(con, reference_sql.load(sql), df.columns, 5)
+    assert got == want, frames.diff(got, want)

@@ -103,10 +103,17 @@ def ingest_job(
     return start_file_sink(rows, raw_path, checkpoint, trigger, tables.HOUR_KEYS, options=sink_options)
 
 
-def ingest_backfill(spark: SparkSession, topic: Topic, raw_path: str) -> None:
+def ingest_backfill(spark: SparkSession, topic: Topic, raw_path: str, dedupe: bool | None = None) -> None:
     """Rebuild the raw table in one batch from the whole retained topic.
-    Hours present in the topic are replaced whole; reruns are idempotent."""
-    rows = landed_rows(distinct_records(topic.read(spark)))
+    Hours present in the topic are replaced whole; reruns are idempotent.
+
+    A Kafka topic yields each offset once, so re-delivered copies only occur
+    in mirrors of a topic; by default they are dropped (a shuffle on the
+    record key) only when reading a mirror."""
+    if dedupe is None:
+        dedupe = not topic.brokers
+    envelopes = topic.read(spark)
+    rows = landed_rows(distinct_records(envelopes) if dedupe else envelopes)
     tables.hour_partitioned_write(rows, raw_path, mode="overwrite", add_keys=False)
 
 

@@ -112,7 +112,9 @@ def collect_lookup(lookup: DataFrame, max_rows: int = MAX_UDF_LOOKUP_ROWS):
 def is_small(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most
     ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    from murmur.operators.sizing import is_small as checked
+
+    return checked(df, max_rows)
 
 
 # --------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.functions.sentiment import MODIFIER_ROLES
+from murmur.operators.sizing import broadcast_if_small
 from murmur.session import checkpoint_root
 
 
@@ -112,7 +113,7 @@ def lexicon_propagation(
             )
         ).alias("p")
     )
-    node_set = F.broadcast(nodes) if nodes.limit(5_000_001).count() <= 5_000_000 else nodes
+    node_set = broadcast_if_small(nodes)
     edges = (
         pairs.select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b"))
         .join(node_set.withColumnRenamed("token", "a"), "a", "left_semi")

@@ -1,0 +1,25 @@
+"""Size-checked broadcasts.
+
+A side of a join is broadcast only when it is proven small: its rows are
+counted (reading at most one row past the limit) before the plan is built.
+Anything larger stays a regular shuffle join, which adaptive execution may
+still turn into a broadcast once it has measured the real size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound for small dimension tables (lexicons, watchlists, vocabularies).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if is_small(df, max_rows) else df

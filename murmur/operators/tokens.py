@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
+from murmur.operators.sizing import broadcast_if_small
 
 
 def token_uses(raw: DataFrame, tokens_col=None) -> DataFrame:
@@ -84,7 +85,7 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -
     Each distinct text is tokenised and looked up in the broadcast vocabulary
     and summed back without a further shuffle, since its rows stay in the
     partition of their ``(channel, message)`` key."""
-    vocab = F.broadcast(_vocabulary(lexicon, modifiers))
+    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers))
     texts = (
         raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
         .groupBy("channel", "message")
@@ -112,7 +113,7 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -
 def unknown_token_top_k(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most used tokens that are neither lexicon nor modifier tokens,
     contain a letter and do not start with '@' or '!' (ties by token)."""
-    vocab = F.broadcast(_vocabulary(lexicon, modifiers).select("token"))
+    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers).select("token"))
     uses = token_uses(raw).where(
         F.regexp_like(F.col("token"), F.lit(r"\p{L}")) & ~F.col("token").startswith("@") & ~F.col("token").startswith("!")
     ).join(vocab, "token", "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import timebuckets as tb
+from murmur.operators.sizing import broadcast_if_small
 from murmur.sources import tables
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -63,7 +64,7 @@ def compact_hours(spark: SparkSession, root: str, new_root: str, target_bytes: i
     data = tables.parquet_scan(spark, root)
     cols = [c for c in data.columns if c not in tables.HOUR_KEYS]
     # One row per hour: bounded by the calendar, not by data volume.
-    bucketed = data.join(F.broadcast(sizes), list(tables.HOUR_KEYS), "left").withColumn(
+    bucketed = data.join(broadcast_if_small(sizes), list(tables.HOUR_KEYS), "left").withColumn(
         "_bucket", F.pmod(F.xxhash64(*cols), F.coalesce(F.col("_buckets"), F.lit(1)))
     )
     buckets_total = int(sizes.agg(F.sum("_buckets")).first()[0] or 1)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.scoring import add_sentiment_column, preview
+from murmur.operators.sizing import broadcast_if_small
 from murmur.session import checkpoint_root
 from murmur.sources import tables
 
@@ -94,7 +95,8 @@ def incremental_scoring(
         .select(hour_col)
         .checkpoint()
     )
-    todo = raw.join(F.broadcast(stale), hour_col, "left_semi")
+    # One row per stale hour: bounded by the calendar, and checked.
+    todo = raw.join(broadcast_if_small(stale), hour_col, "left_semi")
     scored = score_table(todo, lexicon, modifiers, scorer).hint("rebalance", hour_col)
     (
         scored.write.mode("overwrite")

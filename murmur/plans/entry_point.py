@@ -4,10 +4,11 @@
 
 The settings file holds the brokers and topic, the raw and processed table
 locations, the lexicon and modifier locations, the object-store endpoint and
-keys, and the watched channels::
+keys, and the watched channels (the relay job publishes their events, read
+from ``storage.events``, to the same topic the ingest job consumes)::
 
     {"kafka": {"bootstrap_servers": "broker:9092", "topic": "live_chat"},
-     "storage": {"raw": "s3a://raw/", "processed": "s3a://processed/",
+     "storage": {"raw": "s3a://raw/", "processed": "s3a://processed/", "events": "s3a://events/",
                  "checkpoints": "s3a://raw/_checkpoints",
                  "endpoint": "http://store:9000", "access_key": "...", "secret_key": "..."},
      "lexicon": {"lexicon": "s3a://ref/lexicon", "modifiers": "s3a://ref/modifiers"},
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from murmur.plans import ingest, scoring
+from murmur.plans import ingest, relay, scoring
 from murmur.session import build_session
 from murmur.sources.objectstore import ObjectStore
 from murmur.sources.topics import Topic
@@ -38,6 +39,7 @@ REQUIRED = {
     "scoring": [("storage", "raw"), ("storage", "processed"), ("lexicon", "lexicon"), ("lexicon", "modifiers")],
     "rescoring": [("storage", "raw"), ("storage", "processed"), ("lexicon", "lexicon"), ("lexicon", "modifiers")],
     "incremental": [("storage", "raw"), ("storage", "processed"), ("lexicon", "lexicon"), ("lexicon", "modifiers")],
+    "relay": [("kafka", "bootstrap_servers"), ("kafka", "topic"), ("storage", "events"), ("channels", None)],
 }
 JOBS = tuple(REQUIRED)
 
@@ -66,7 +68,11 @@ class Settings:
     def require(self, job: str) -> None:
         if job not in REQUIRED:
             raise SettingsError(f"unknown job {job!r}; known jobs: {', '.join(JOBS)}")
-        missing = [f"{s}.{k}" for s, k in REQUIRED[job] if self.get(s, k) in (None, "")]
+        missing = [
+            s if k is None else f"{s}.{k}"
+            for s, k in REQUIRED[job]
+            if (not self.raw.get(s) if k is None else self.get(s, k) in (None, ""))
+        ]
         if missing:
             raise SettingsError(f"job {job!r} is missing settings: {', '.join(missing)}")
 
@@ -96,6 +102,10 @@ def run_job(spark: SparkSession, job: str, settings: Settings, trigger: dict | N
         return ingest.ingest_job(
             spark, settings.topic(), settings.get("storage", "raw"), settings.get("storage", "checkpoints"), trigger
         )
+    if job == "relay":
+        events = spark.read.parquet(settings.get("storage", "events"))
+        watchlist = spark.createDataFrame([(c,) for c in settings.channels()], "channel STRING")
+        return relay.chat_relay_job(spark, events, watchlist, settings.topic())
     if job == "backfill":
         ingest.ingest_backfill(spark, settings.topic(), settings.get("storage", "raw"))
         return spark.read.parquet(settings.get("storage", "raw"))

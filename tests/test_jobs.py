@@ -125,3 +125,24 @@ def test_entry_point_fails_fast_and_hides_keys(spark, tmp_path, capsys):
     with pytest.raises(entry_point.SettingsError):
         entry_point.main(["nope", path])
     assert "made-up" not in capsys.readouterr().out
+
+
+def test_entry_point_relay_uses_the_shared_topic_and_channel_list(spark, tmp_path):
+    events = spark.createDataFrame(
+        [("1", {"name": "alpha"}, None, "hi", dt.datetime(2024, 5, 1, tzinfo=UTC)),
+         ("2", {"name": "omega"}, None, "no", dt.datetime(2024, 5, 1, tzinfo=UTC))],
+        CHAT_EVENT_SCHEMA,
+    )
+    events_path = scratch_path(spark, "events")
+    events.write.parquet(events_path)
+    # Made-up broker address; the topic is replaced by a local folder below.
+    settings = entry_point.Settings({"kafka": {"bootstrap_servers": "broker.invalid:9092", "topic": "live_chat"},
+                                     "storage": {"events": events_path}, "channels": [" Alpha "]})
+    settings.require("relay")
+    with pytest.raises(entry_point.SettingsError, match="channels"):
+        entry_point.Settings({"kafka": settings.raw["kafka"], "storage": settings.raw["storage"]}).require("relay")
+    assert settings.topic().name == "live_chat" and settings.topic().producer_options()["kafka.acks"] == "all"
+    local = Topic(name="live_chat", path=scratch_path(spark, "topic"))
+    out = relay.chat_relay_job(spark, spark.read.parquet(events_path),
+                               spark.createDataFrame([(c,) for c in settings.channels()], "channel STRING"), local)
+    assert [(r.channel, r.message) for r in out.collect()] == [("alpha", "hi")]

@@ -216,16 +216,28 @@ def spam_burst_detection(raw: DataFrame, factor: float = 10.0, floor: int = 30)
     )
 
 
-def chat_sessions(raw: DataFrame, gap_minutes: int = 30, chunk_us: int = tb.HOUR_US) -> DataFrame:
-    """Split each channel's rows into sessions: a new session starts when the
-    time since the channel's previous row exceeds the gap (exactly the gap
-    stays in the session). One row per session with its first and last time
-    and its rows. Rows are processed in hour chunks, so a channel's rows are
-    spread over many tasks."""
-    rows = _with_channel(raw).select("channel", "timestamp")
+# Channels with more rows than this are sessionised in time chunks.
+HOT_CHANNEL_ROWS = ordered.DEFAULT_MAX_GROUP_ROWS
+
+
+def _sessions_whole(rows: DataFrame, gap_us: int) -> DataFrame:
+    """Sessions with one window per channel; for channels of bounded size."""
+    w = Window.partitionBy("channel").orderBy("timestamp")
+    prev = F.lag("timestamp").over(w)
+    starts = rows.withColumn(
+        "_new", (prev.isNull() | (F.unix_micros("timestamp") - F.unix_micros(prev) > F.lit(gap_us))).cast("int")
+    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.groupBy("channel", "_sid").agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("messages"),
+    ).drop("_sid")
+
+
+def _sessions_chunked(rows: DataFrame, gap_us: int, chunk_us: int) -> DataFrame:
+    """Sessions computed in time chunks, so no task holds a whole channel."""
     chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_us))
     with_prev = ordered.previous_value(rows, ["channel"], "timestamp", "timestamp", chunk, "_prev")
-    gap_us = gap_minutes * tb.MINUTE_US
     starts = with_prev.withColumn(
         "_start_mark",
         F.when(
@@ -236,4 +248,27 @@ def chat_sessions(raw: DataFrame, gap_minutes: int = 30, chunk_us: int = tb.HOUR
     with_start = ordered.running_max_upto(starts, ["channel"], "timestamp", "_start_mark", chunk, "session_start")
     return with_start.groupBy("channel", "session_start").agg(
         F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("messages")
-    ).select("channel", "session_start", "session_end", "messages")
+    )
+
+
+def chat_sessions(
+    raw: DataFrame, gap_minutes: int = 30, chunk_us: int = tb.HOUR_US, hot_rows: int = HOT_CHANNEL_ROWS
+) -> DataFrame:
+    """Split each channel's rows into sessions: a new session starts when the
+    time since the channel's previous row exceeds the gap (exactly the gap
+    stays in the session). One row per session with its first and last time
+    and its rows.
+
+    A per-channel row count (partially aggregated, so cheap) splits the
+    channels. Channels with at most ``hot_rows`` rows are sessionised with one
+    window each, so no window group exceeds that size. Busier channels are
+    processed in ``chunk_us`` time chunks (see :mod:`murmur.operators.ordered`)
+    and spread over many tasks. The hot-channel list holds at most
+    rows / ``hot_rows`` entries and is broadcast only after a size check."""
+    rows = _with_channel(raw).select("channel", "timestamp")
+    gap_us = gap_minutes * tb.MINUTE_US
+    quiet, busy_rows = ordered.split_by_size(rows, ["channel"], hot_rows)
+    small = _sessions_whole(quiet, gap_us)
+    busy = _sessions_chunked(busy_rows, gap_us, chunk_us)
+    cols = ["channel", "session_start", "session_end", "messages"]
+    return small.select(*cols).unionByName(busy.select(*cols))

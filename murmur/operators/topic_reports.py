@@ -105,6 +105,7 @@ def late_arrival_report(envelopes: DataFrame, chunk_width: int = OFFSET_CHUNK) -
         "timestamp",
         F.floor(F.col("offset") / F.lit(chunk_width)),
         "_before",
+        max_group_rows=ordered.DEFAULT_MAX_GROUP_ROWS,
     )
     lateness = F.when(
         F.col("timestamp") < F.col("_before"),
@@ -133,6 +134,7 @@ def offset_gap_report(envelopes: DataFrame, chunk_width: int = OFFSET_CHUNK) ->
         "offset",
         F.floor(F.col("offset") / F.lit(chunk_width)),
         "after_offset",
+        max_group_rows=ordered.DEFAULT_MAX_GROUP_ROWS,
     )
     return with_prev.where(F.col("offset") - F.col("after_offset") > 1).select(
         "topic",

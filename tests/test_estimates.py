@@ -131,3 +131,39 @@ def test_copypasta_communities_join_through_a_chain(spark):
     df = spark.createDataFrame(rows, "channel string, message string")
     got = sorted(map(tuple, tokens.copypasta_communities(df).collect()))
     assert got == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3)]
+
+
+def test_propagation_matches_plain_python_on_real_rows(spark, small_dir):
+    import re
+
+    raw = catalog.raw(spark, small_dir)
+    lex_df = catalog.lists(spark, small_dir)[0]
+    got = {r.token: (r.value, r.degree) for r in lexicon.lexicon_propagation(raw, lex_df).collect()}
+    letter = re.compile(r"[^\W\d_]")
+    rows = [[t for t in _python_tokens(r.message) if letter.search(t)] for r in raw.select("message").collect()
+            if r.message is not None]
+    uses = Counter(t for toks in rows for t in toks)
+    nodes = {t for t, c in uses.items() if c >= 20}
+    w = defaultdict(Counter)
+    for toks in rows:
+        d = sorted(set(toks) & nodes)
+        for i, a in enumerate(d):
+            for b in d[i + 1:]:
+                w[a][b] += 1
+                w[b][a] += 1
+    fixed = {}
+    for r in lex_df.collect():
+        fixed.setdefault(r.token.lower(), []).append(r.valence / 4.0)
+    fixed = {k: sum(v) / len(v) for k, v in fixed.items()}
+    unknown = sorted(nodes - set(fixed))
+    val = {t: 0.0 for t in unknown}
+    for _ in range(20):
+        nxt = {}
+        for u in unknown:
+            tot = sum(w[u].values())
+            nxt[u] = sum(c * fixed.get(b, val.get(b, 0.0)) for b, c in w[u].items()) / tot if tot else 0.0
+        val = nxt
+    assert set(got) == set(unknown)
+    for u in unknown:
+        assert got[u][1] == len(w[u])
+        assert abs(got[u][0] - val[u]) < 1e-9, u

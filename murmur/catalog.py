@@ -55,19 +55,23 @@ def envelope_topic(data_dir: str, name: str | None = DEFAULT_TOPIC) -> Topic:
 
 
 def raw(spark, data_dir):
+    """The landed raw message table."""
     return _t(spark, data_dir, "raw_messages")
 
 
 def lists(spark, data_dir):
+    """The lexicon and modifier tables."""
     return _t(spark, data_dir, "sentiment_lexicon"), _t(spark, data_dir, "sentiment_modifiers")
 
 
 def scored_raw(spark, data_dir) -> DataFrame:
+    """Every raw row with its sentiment score."""
     lex, mods = lists(spark, data_dir)
     return scoring.add_sentiment_column(raw(spark, data_dir), lex, mods)
 
 
 def default_scorer(spark, data_dir):
+    """The rule scorer over the folder's lexicon and modifier lists."""
     lex, mods = lists(spark, data_dir)
     return scoring.default_scorer(lex, mods)
 
@@ -87,6 +91,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def topic_source(spark, data_dir):
+    """Every retained live_chat record once, envelope columns unchanged."""
     return distinct_records(envelope_topic(data_dir).read(spark))
 
 
@@ -100,39 +105,48 @@ def topic_publish(spark, data_dir):
 
 
 def envelope_decode(spark, data_dir):
+    """Payload bytes as text with the record time."""
     return records.envelope_decode(_t(spark, data_dir, ENVELOPES))
 
 
 def json_parse(spark, data_dir):
+    """Each record's payload parsed into channel and message; bad payloads give nulls."""
     return records.json_parse(_t(spark, data_dir, ENVELOPES))
 
 
 def payload_flatten(spark, data_dir):
+    """Each record as parsed channel, message and record time."""
     return records.parse_messages(_t(spark, data_dir, ENVELOPES))
 
 
 def tumbling_window(spark, data_dir):
+    """Each record tagged with its epoch-aligned UTC hour window."""
     env = _t(spark, data_dir, ENVELOPES).select("topic", "partition", "offset", "timestamp")
     return records.tumbling_window(env)
 
 
 def topic_profile(spark, data_dir):
+    """Per topic partition: records, rows, offset range, payload bytes and time range."""
     return topic_reports.topic_profile(_t(spark, data_dir, ENVELOPES))
 
 
 def payload_quality_report(spark, data_dir):
+    """Per UTC hour: live_chat records by payload condition."""
     return topic_reports.payload_quality_report(_t(spark, data_dir, ENVELOPES))
 
 
 def late_arrival_report(spark, data_dir):
+    """Per topic partition: records older than an earlier offset, and by how much."""
     return topic_reports.late_arrival_report(_t(spark, data_dir, ENVELOPES))
 
 
 def offset_gap_report(spark, data_dir):
+    """Holes in each partition's offsets."""
     return topic_reports.offset_gap_report(_t(spark, data_dir, ENVELOPES))
 
 
 def redelivery_report(spark, data_dir):
+    """Records delivered more than once and whether the copies agree."""
     return topic_reports.redelivery_report(_t(spark, data_dir, ENVELOPES))
 
 
@@ -149,18 +163,22 @@ def parse_quarantine(spark, data_dir):
 
 
 def chat_record(spark, data_dir):
+    """Chat events flattened to message_id, channel and message."""
     return records.chat_record(_t(spark, data_dir, "chat_events"))
 
 
 def json_encode(spark, data_dir):
+    """Chat records with their UTF-8 JSON topic value."""
     return records.json_encode(records.chat_record(_t(spark, data_dir, "chat_events")))
 
 
 def channel_filter(spark, data_dir):
+    """Raw rows of channels on the watchlist."""
     return records.channel_filter(raw(spark, data_dir), _t(spark, data_dir, "channel_watchlist"))
 
 
 def chat_relay_job(spark, data_dir):
+    """Publish the watched channels' events to a topic; return them as read back."""
     topic = Topic(name=DEFAULT_TOPIC, path=scratch_path(spark, "relay-topic"))
     relay.chat_relay_job(spark, _t(spark, data_dir, "chat_events"), _t(spark, data_dir, "channel_watchlist"), topic)
     return _read_relayed(topic.read(spark))
@@ -200,24 +218,28 @@ def micro_batch_trigger(spark, data_dir):
 
 
 def ingest_backfill(spark, data_dir):
+    """Rebuild the hour-partitioned raw table from the whole topic in one batch."""
     out = scratch_path(spark, "raw")
     ingest.ingest_backfill(spark, envelope_topic(data_dir), out)
     return tables.parquet_scan(spark, out)
 
 
 def scoring_job(spark, data_dir):
+    """Score the whole raw table into a new processed table and read it back."""
     lex, mods = lists(spark, data_dir)
     raw_path = tables.table_path(data_dir, "raw_messages")
     return scoring_jobs.scoring_job(spark, raw_path, scratch_path(spark, "processed"), lex, mods)
 
 
 def parquet_write(spark, data_dir):
+    """Write the raw table unpartitioned and read it back."""
     out = scratch_path(spark, "table")
     tables.parquet_write(raw(spark, data_dir), out)
     return tables.parquet_scan(spark, out)
 
 
 def hour_partitioned_write(spark, data_dir):
+    """Write the raw table as one directory per UTC date and hour; read it back."""
     out = scratch_path(spark, "hours")
     tables.hour_partitioned_write(raw(spark, data_dir), out)
     return tables.parquet_scan(spark, out)
@@ -246,6 +268,7 @@ def object_store_io(spark, data_dir):
 
 
 def legacy_layout_migration(spark, data_dir):
+    """Move the raw table from the text hour key to typed dt/hr partitions."""
     return maintenance.migrate_legacy_table(
         spark, tables.table_path(data_dir, "raw_messages"), scratch_path(spark, "typed")
     )
@@ -257,6 +280,7 @@ def legacy_layout_migration(spark, data_dir):
 
 
 def stream_scoring(spark, data_dir):
+    """Score the topic as it arrives into a processed stream table; read it back."""
     scorer = default_scorer(spark, data_dir)
     rows = live.scored_landed_stream(envelope_topic(data_dir).read_stream(spark), scorer)
     out, ck = scratch_path(spark, "scored"), scratch_path(spark, "scored-ck")
@@ -265,6 +289,7 @@ def stream_scoring(spark, data_dir):
 
 
 def stream_dedup_redelivery(spark, data_dir):
+    """Drop re-delivered records of every topic on the stream; read the result back."""
     rows = live.dedup_redelivery(envelope_topic(data_dir, name=None).read_stream(spark))
     out, ck = scratch_path(spark, "dedup"), scratch_path(spark, "dedup-ck")
     _run_to_end(ingest.start_file_sink(rows, out, ck, AVAILABLE_NOW))
@@ -272,6 +297,7 @@ def stream_dedup_redelivery(spark, data_dir):
 
 
 def stream_publish_scores(spark, data_dir):
+    """Publish scored messages as JSON to an output topic; read them back."""
     scorer = default_scorer(spark, data_dir)
     recs = live.score_records(envelope_topic(data_dir).read_stream(spark), scorer)
     out = Topic(name="chat_scores", path=scratch_path(spark, "scores-topic"))
@@ -285,78 +311,97 @@ def stream_publish_scores(spark, data_dir):
 
 
 def message_length_profile(spark, data_dir):
+    """Per UTC day: message count, mean, median and maximum length, blanks."""
     return activity.message_length_profile(raw(spark, data_dir))
 
 
 def token_frequency(spark, data_dir):
+    """Per token: uses, rows containing it and channels using it."""
     return tokens.token_frequency(raw(spark, data_dir))
 
 
 def mention_counts(spark, data_dir):
+    """Per @-mentioned user: mentions, rows, channels and first mention."""
     return tokens.mention_counts(raw(spark, data_dir))
 
 
 def copypasta_detection(spark, data_dir):
+    """Long texts pasted many times across several channels."""
     return tokens.copypasta_detection(raw(spark, data_dir))
 
 
 def copypasta_communities(spark, data_dir):
+    """Channels connected through shared long pasted texts."""
     return tokens.copypasta_communities(raw(spark, data_dir))
 
 
 def spam_burst_detection(spark, data_dir):
+    """Minutes in which a channel's rate jumps far above its usual rate."""
     return activity.spam_burst_detection(raw(spark, data_dir))
 
 
 def chat_sessions(spark, data_dir):
+    """Each channel's chat split into sessions by 30-minute gaps."""
     return activity.chat_sessions(raw(spark, data_dir))
 
 
 def volume_anomaly_detection(spark, data_dir):
+    """Hours far above a channel's usual hourly volume."""
     return activity.volume_anomaly_detection(raw(spark, data_dir))
 
 
 def channel_daily_volume(spark, data_dir):
+    """Per channel and UTC day: rows, distinct texts, missing, empty, characters."""
     return activity.channel_daily_volume(raw(spark, data_dir))
 
 
 def top_channels_by_volume(spark, data_dir):
+    """The 20 busiest channels with rank and share."""
     return activity.top_channels_by_volume(raw(spark, data_dir))
 
 
 def hour_over_hour_change(spark, data_dir):
+    """Each channel's hourly rows against the calendar hour before."""
     return activity.hour_over_hour_change(raw(spark, data_dir))
 
 
 def channel_daily_rank(spark, data_dir):
+    """Each day's busiest channels with tie-aware ranks."""
     return activity.channel_daily_rank(raw(spark, data_dir))
 
 
 def channel_first_last_seen(spark, data_dir):
+    """Per channel: first and last message, active hours and days, rows."""
     return activity.channel_first_last_seen(raw(spark, data_dir))
 
 
 def watchlist_coverage(spark, data_dir):
+    """Every watched channel with its chat volume, silent ones included."""
     return activity.watchlist_coverage(_t(spark, data_dir, "channel_watchlist"), raw(spark, data_dir))
 
 
 def window_consistency_check(spark, data_dir):
+    """Per UTC hour: rows whose window text disagrees with their time."""
     return checks.window_consistency_check(raw(spark, data_dir))
 
 
 def approx_distinct_messages(spark, data_dir):
+    """Per channel and UTC day: rows and estimated distinct texts."""
     return approx.approx_distinct_messages(raw(spark, data_dir))
 
 
 def approx_channel_cardinality(spark, data_dir):
+    """Per UTC hour: rows and estimated distinct channels."""
     return approx.approx_channel_cardinality(raw(spark, data_dir))
 
 
 def approx_heavy_tokens(spark, data_dir):
+    """Tokens used in at least 0.1% of all token uses, with counts."""
     return tokens.approx_heavy_tokens(raw(spark, data_dir))
 
 
 def sampled_messages(spark, data_dir):
+    """A reproducible 1% Bernoulli sample of raw rows."""
     return approx.sampled_messages(raw(spark, data_dir))
 
 
@@ -366,62 +411,76 @@ def sampled_messages(spark, data_dir):
 
 
 def sentiment_score(spark, data_dir):
+    """The score of each distinct raw message."""
     lex, mods = lists(spark, data_dir)
     return scoring.sentiment_score(raw(spark, data_dir), lex, mods)
 
 
 def sentiment_udf_column(spark, data_dir):
+    """Every raw row with its sentiment score."""
     return scored_raw(spark, data_dir)
 
 
 def preview(spark, data_dir):
+    """Twenty scored rows, printed untruncated."""
     return scoring.preview(scored_raw(spark, data_dir))
 
 
 def sentiment_labels(spark, data_dir):
+    """Every raw row labelled positive, neutral or negative from its score."""
     return scoring.sentiment_labels(scored_raw(spark, data_dir)).drop("window")
 
 
 def channel_hourly_sentiment(spark, data_dir):
+    """Per channel and UTC hour: rows, scores, mean and label split."""
     return sentiment_rollups.channel_hourly_sentiment(scored_raw(spark, data_dir))
 
 
 def hourly_volume(spark, data_dir):
+    """Per UTC hour: rows, unparsable rows, channels and mean score."""
     return sentiment_rollups.hourly_volume(scored_raw(spark, data_dir))
 
 
 def sentiment_moving_average(spark, data_dir):
+    """Per channel and hour: mean score and the trailing three-hour mean."""
     return sentiment_rollups.sentiment_moving_average(scored_raw(spark, data_dir))
 
 
 def channel_hour_extremes(spark, data_dir):
+    """Per channel: its most positive and most negative busy hour."""
     return sentiment_rollups.channel_hour_extremes(channel_hourly_sentiment(spark, data_dir))
 
 
 def channel_sentiment_trend(spark, data_dir):
+    """Per channel: least-squares trend of daily mean sentiment."""
     return sentiment_rollups.channel_sentiment_trend(scored_raw(spark, data_dir))
 
 
 def approx_score_quantiles(spark, data_dir):
+    """Per channel: approximate 10th, 50th and 90th percentile scores."""
     return sentiment_rollups.approx_score_quantiles(scored_raw(spark, data_dir))
 
 
 def lexicon_coverage(spark, data_dir):
+    """Per channel: how many message tokens the lexicon and modifiers know."""
     lex, mods = lists(spark, data_dir)
     return tokens.lexicon_coverage(raw(spark, data_dir), lex, mods)
 
 
 def unknown_token_top_k(spark, data_dir):
+    """The 100 most used tokens the lexicon does not know."""
     lex, mods = lists(spark, data_dir)
     return tokens.unknown_token_top_k(raw(spark, data_dir), lex, mods)
 
 
 def lexicon_validation(spark, data_dir):
+    """Every problem found in the lexicon and modifier lists."""
     lex, mods = lists(spark, data_dir)
     return lexicon.lexicon_validation(lex, mods)
 
 
 def lexicon_propagation(spark, data_dir):
+    """Valences for frequent unknown tokens spread over co-occurrence."""
     lex, _ = lists(spark, data_dir)
     return lexicon.lexicon_propagation(raw(spark, data_dir), lex)
 
@@ -432,14 +491,17 @@ def lexicon_propagation(spark, data_dir):
 
 
 def rater_majority_label(spark, data_dir):
+    """Majority human label of each rated message and its vote share."""
     return ratings.rater_majority_label(_t(spark, data_dir, "rated_messages"))
 
 
 def rater_agreement(spark, data_dir):
+    """Per rater: agreement with other raters of the same message."""
     return ratings.rater_agreement(_t(spark, data_dir, "rated_messages"))
 
 
 def scorer_label_agreement(spark, data_dir):
+    """Confusion matrix of human majority labels against scorer labels."""
     lex, mods = lists(spark, data_dir)
     rated = _t(spark, data_dir, "rated_messages")
     scores = scoring.sentiment_score(rated, lex, mods)
@@ -447,6 +509,7 @@ def scorer_label_agreement(spark, data_dir):
 
 
 def lexicon_calibration(spark, data_dir):
+    """Proposed valences for lexicon tokens from human labels."""
     lex, _ = lists(spark, data_dir)
     return ratings.lexicon_calibration(_t(spark, data_dir, "rated_messages"), lex)
 
@@ -473,6 +536,7 @@ def sentiment_classifier(spark, data_dir):
 
 
 def message_topic_clusters(spark, data_dir):
+    """Per channel and LDA topic: messages, share and top terms."""
     from murmur.operators import learning
 
     return learning.message_topics(raw(spark, data_dir))

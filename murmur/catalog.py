@@ -467,6 +467,12 @@ def lexicon_coverage(spark, data_dir):
     return tokens.lexicon_coverage(raw(spark, data_dir), lex, mods)
 
 
+def channel_lexicon_drift(spark, data_dir):
+    """Per channel and UTC week: the share of tokens the lexicon knows and its change."""
+    lex, mods = lists(spark, data_dir)
+    return tokens.channel_lexicon_drift(raw(spark, data_dir), lex, mods)
+
+
 def unknown_token_top_k(spark, data_dir):
     """The 100 most used tokens the lexicon does not know."""
     lex, mods = lists(spark, data_dir)

@@ -194,3 +194,37 @@ def copypasta_communities(raw: DataFrame, min_chars: int = 40) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("channel", F.col("label").alias("component"), "size")
+
+
+def channel_lexicon_drift(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per channel and UTC week (starting Monday): tokens, tokens the lexicon
+    knows, their share, and the change in share from the channel's previous
+    active week. A falling share shows a community's vocabulary leaving the
+    lexicon behind.
+
+    As in :func:`lexicon_coverage`, rows are first collapsed to distinct texts
+    per channel and week with their multiplicity, so repeated copypasta is
+    tokenised once; the per-channel window runs over weekly aggregates."""
+    from murmur.functions import timebuckets as tb
+
+    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers))
+    day = tb.utc_date(F.col("timestamp"))
+    texts = (
+        raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+        .withColumn("week", F.next_day(F.date_sub(day, 7), "Mon"))
+        .groupBy("channel", "week", "message")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_token = texts.select(
+        "channel", "week", "message", "n", F.explode_outer(tx.lower_tokens(F.col("message"))).alias("token")
+    ).join(vocab, "token", "left")
+    per_text = per_token.groupBy("channel", "week", "message", "n").agg(
+        F.count("token").alias("t"),
+        F.sum(F.coalesce(F.col("in_lexicon"), F.lit(False)).cast("int")).alias("lx"),
+    )
+    weekly = per_text.groupBy("channel", "week").agg(
+        F.sum(F.col("t") * F.col("n")).cast("long").alias("tokens"),
+        F.sum(F.col("lx") * F.col("n")).cast("long").alias("lexicon_tokens"),
+    ).withColumn("share", F.when(F.col("tokens") > 0, F.col("lexicon_tokens") / F.col("tokens")))
+    prev = F.lag("share").over(Window.partitionBy("channel").orderBy("week"))
+    return weekly.withColumn("change", F.col("share") - prev)

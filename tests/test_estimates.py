@@ -167,3 +167,29 @@ def test_propagation_matches_plain_python_on_real_rows(spark, small_dir):
     for u in unknown:
         assert got[u][1] == len(w[u])
         assert abs(got[u][0] - val[u]) < 1e-9, u
+
+
+def test_lexicon_drift_adds_up_to_coverage(spark, small_dir):
+    import datetime as dt
+
+    raw = catalog.raw(spark, small_dir)
+    lex, mods = catalog.lists(spark, small_dir)
+    drift = tokens.channel_lexicon_drift(raw, lex, mods).collect()
+    cover = {r.channel: r for r in tokens.lexicon_coverage(raw, lex, mods).collect()}
+    per_channel = defaultdict(lambda: [0, 0])
+    for r in drift:
+        assert r.week.weekday() == 0 and isinstance(r.week, dt.date)
+        per_channel[r.channel][0] += r.tokens
+        per_channel[r.channel][1] += r.lexicon_tokens
+    assert set(per_channel) == set(cover)
+    for ch, (t, lx) in per_channel.items():
+        assert (t, lx) == (cover[ch].tokens, cover[ch].lexicon_tokens)
+    weeks = defaultdict(list)
+    for r in drift:
+        weeks[r.channel].append(r)
+    for rows in weeks.values():
+        rows.sort(key=lambda r: r.week)
+        assert rows[0].change is None
+        for a, b in zip(rows, rows[1:]):
+            if a.share is not None and b.share is not None:
+                assert abs(b.change - (b.share - a.share)) < 1e-12

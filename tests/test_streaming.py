@@ -146,3 +146,24 @@ def test_scored_stream_keeps_null_messages(spark, fixture_lists):
     _run(ingest.start_file_sink(stream, out, ck, NOW))
     got = {r.message: r.sentiment_score for r in tables.parquet_scan(spark, out).collect()}
     assert got[None] is None and got[""] == 0.0 and abs(got["good"] - 0.4588) < 1e-4
+
+
+def test_processing_time_trigger_lands_several_batches(spark):
+    src = scratch_path(spark, "topic")
+    for k in range(3):
+        rows = [_rec(10 * k + i, "a", f"m{k}", T0 + dt.timedelta(hours=k, minutes=i)) for i in range(4)]
+        _deliver(spark, src, rows, f"f{k}")
+    topic = Topic(path=src, max_files_per_trigger=1)
+    out, ck = scratch_path(spark, "raw"), scratch_path(spark, "ck")
+    q = ingest.ingest_job(spark, topic, out, ck, {"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3
+    once_out, once_ck = scratch_path(spark, "raw"), scratch_path(spark, "ck")
+    _run(ingest.ingest_job(spark, Topic(path=src), once_out, once_ck, NOW))
+    got = sorted(map(repr, tables.parquet_scan(spark, out).collect()))
+    assert got == sorted(map(repr, tables.parquet_scan(spark, once_out).collect()))
+    assert len(got) == 12

@@ -30,3 +30,11 @@ def test_every_reference_sql_file_loads():
     for name in reference_sql.names():
         text = reference_sql.load(name)
         assert "${" not in text and text.strip()
+
+
+def test_library_names_no_data_folder():
+    for base, _, files in os.walk(os.path.join(ROOT, "murmur")):
+        for f in files:
+            if f.endswith((".py", ".sql")):
+                text = open(os.path.join(base, f), encoding="utf-8").read()
+                assert "testdata" not in text and "sf0." not in text, f

@@ -18,7 +18,6 @@ import codecs
 import functools
 import hashlib
 import json
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,12 +64,30 @@ def description(ranks_path: str) -> str:
     return json.dumps({"vocab": {shown[token]: rank for token, rank in ranks.items()}, "merges": merges})
 
 
+class Remembered(dict):
+    """Results of ``work`` by piece of text; ``known`` ones are never forgotten.
+
+    Others are remembered up to a number and a length, so memory is bounded."""
+
+    MOST, LONGEST = 1 << 19, 64
+
+    def __init__(self, work, known: dict | None = None):
+        super().__init__(known or {})
+        self.work, self.first = work, known or {}
+
+    def __missing__(self, piece: str):
+        found = self.work(piece)
+        if len(piece) <= self.LONGEST:
+            if len(self) >= self.MOST + len(self.first):
+                self.clear()
+                self.update(self.first)
+            self[piece] = found
+        return found
+
+
 class Codec:
     """Encodes and decodes by a vocabulary from :func:`description`."""
 
-    #: Merged pieces are remembered: so many, of at most so many characters.
-    MOST_KNOWN, LONGEST_KNOWN = 1 << 18, 64
-
     def __init__(self, text: str):
         from tokenizers.models import BPE
 
@@ -82,24 +99,17 @@ class Codec:
         self.bytes_of = {i: bytes(map(to_byte.__getitem__, token)) for token, i in own["vocab"].items()}
         self.lengths = np.zeros(max(self.bytes_of, default=0) + 1, np.int64)
         self.lengths[list(self.bytes_of)] = [len(b) for b in self.bytes_of.values()]
-        self.known: dict[str, list[int]] = {}
-
-    def merge(self, piece: str) -> list[int]:
-        """The ids of one piece of text, remembered if it is short."""
-        ids = self.known.get(piece)
-        if ids is None:
-            shown = piece.encode().decode("latin-1").translate(self.characters)
-            ids = [token.id for token in self.model.tokenize(shown)]
-            if len(piece) <= self.LONGEST_KNOWN:
-                if len(self.known) >= self.MOST_KNOWN:
-                    self.known.clear()
-                self.known[piece] = ids
-        return ids
+        self.merged = Remembered(self.merge)
+
+    def merge(self, piece: str) -> bytes:
+        """The ids of one piece of text as little-endian unsigned 32-bit integers."""
+        shown = piece.encode().decode("latin-1").translate(self.characters)
+        return np.array([token.id for token in self.model.tokenize(shown)], "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of ``text``."""
-        parts = [np.fromiter(chain.from_iterable(map(self.merge, self.split(part))), np.uint32) for part in pieces(text)]
-        return np.concatenate(parts)
+        parts = (b"".join(map(self.merged.__getitem__, self.split(part))) for part in pieces(text))
+        return np.frombuffer(b"".join(parts), "<u4")
 
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each token the index of the character that holds its first byte."""
@@ -170,7 +180,7 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                 [
                     batch.column("doc_id"),
                     pa.array([len(i) for i in ids], pa.int64()),
-                    pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in ids], pa.string()),
+                    pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
                     pa.array([hashlib.sha256(own.decode(i.tolist())).hexdigest() for i in ids], pa.string()),
                 ],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],

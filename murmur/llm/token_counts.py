@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.byte_bpe import PATTERN, byte_characters
+from murmur.llm.byte_bpe import PATTERN, Remembered, byte_characters
 from murmur.llm.frames import id_and_text, map_batches, pieces, slices
 
 
@@ -57,37 +57,23 @@ def read_description(path: str) -> str:
 class Counter:
     """Counts tokens; ``whole`` comes from :func:`whole_tokens`."""
 
-    #: Merged pieces are remembered: so many, of at most so many characters.
-    MOST_KNOWN, LONGEST_KNOWN = 1 << 18, 64
-
     def __init__(self, description: str, whole: tuple[str, ...]):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(description).model
-        self.whole, self.characters, self.known = frozenset(whole), byte_characters(), {}
+        self.model, self.characters = Tokenizer.from_str(description).model, byte_characters()
+        self.counts = Remembered(self.merge, dict.fromkeys(whole, 1))
         self.split = regex.compile(PATTERN).findall
         added = sorted((t["content"] for t in json.loads(description)["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, added))) if added else None
 
-    def merged(self, piece: str) -> int:
+    def merge(self, piece: str) -> int:
         """How many tokens the merges leave of ``piece``."""
-        n = self.known.get(piece)
-        if n is None:
-            n = len(self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters)))
-            if len(piece) <= self.LONGEST_KNOWN:
-                if len(self.known) >= self.MOST_KNOWN:
-                    self.known.clear()
-                self.known[piece] = n
-        return n
+        return len(self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters)))
 
     def count(self, text: str) -> int:
         between = self.special.split(text) if self.special else [text]
-        n = len(between) - 1
-        for part in (p for own in between for p in pieces(own)):
-            found = self.split(part)
-            rest = [piece for piece in found if piece not in self.whole]
-            n += len(found) - len(rest) + sum(map(self.merged, rest))
-        return n
+        found = (self.split(part) for own in between for part in pieces(own))
+        return len(between) - 1 + sum(sum(map(self.counts.__getitem__, part)) for part in found)
 
 
 counter = functools.lru_cache(maxsize=2)(Counter)  # one for all tasks of a worker

@@ -51,14 +51,17 @@ def repeated_words(tokens: Column, width: int = WINDOW) -> Column:
     return F.when(F.size(tokens) <= width, F.lit(0)).otherwise(let(windows, unless_distinct)).cast("long")
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Per document: doc_id, host, the measures and ``base_failed``."""
-    own = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: doc_id, host, the measures and ``base_failed``, with the
+    columns in ``keep`` as the struct ``row``."""
+    row = [F.struct(*[F.col(c) for c in keep]).alias("row")] if keep else []
+    own = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *row)
     own = own.withColumn("tokens", words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^ \t-\r]"))
     measured = own.select(
         "doc_id",
         "host",
+        *(["row"] if keep else []),
         F.size("tokens").cast("long").alias("n_words"),
         F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -69,18 +72,20 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
-def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host: documents, failures, and the failure rate shrunk by a beta
-    prior with the mean and variance of the hosts' own rates."""
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures"))
+def _outcomes() -> list[Column]:
+    return [F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failures")]
+
+
+def shrink(hosts: DataFrame) -> DataFrame:
+    """``hosts`` (host, documents, failures) with ``host_rate``: the failure rate
+    shrunk by a beta prior with the mean and variance of the hosts' own rates."""
     rate = F.col("failures") / F.col("documents")
     found = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance"), F.avg(1 / F.col("documents")).alias("inverse")).first()
     mean = found["mean"] or 0.0
     by_chance = (found["inverse"] or 0.0) * mean * (1 - mean)
     real = max((found["variance"] or 0.0) - by_chance, 1e-4)
     strength = max(mean * (1 - mean) / real - 1, 1.0)
-    shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.select("host", "documents", "failures", shrunk.alias("host_rate"))
+    return hosts.withColumn("host_rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -89,6 +94,19 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     The measures are written once and the hosts' rates too, so the optimizer
     knows the size of either side of the join that brings them together."""
     measured = materialise(measure(docs, id_col, text_col, host_col), "measures")
-    rates = materialise(host_rates(measured).select(F.col("host").alias("rated_host"), "host_rate"), "host-rates")
+    hosts = materialise(measured.groupBy("host").agg(*_outcomes()), "host-outcomes")
+    rates = materialise(shrink(hosts).select(F.col("host").alias("rated_host"), "host_rate"), "host-rates")
     judged = measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left").drop("rated_host")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_RATE))
+
+
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass, with their columns as they are.
+
+    Texts are measured once for the hosts' rates and once more where they are
+    filtered, which is cheaper than shuffling them. Only hosts over the limit
+    are joined."""
+    outcomes = materialise(measure(docs, id_col, text_col, host_col).groupBy("host").agg(*_outcomes()), "host-outcomes")
+    bad = materialise(shrink(outcomes).where(F.col("host_rate") > MAX_HOST_RATE).select(F.col("host").alias("bad_host")), "bad-hosts")
+    good = measure(docs, id_col, text_col, host_col, keep=tuple(docs.columns)).where("not base_failed")
+    return good.join(bad, F.col("host").eqNullSafe(F.col("bad_host")), "left_anti").select("row.*")

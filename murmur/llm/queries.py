@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import byte_bpe, host_rules, repeated_passages, simhash, token_counts
+from murmur.llm import byte_bpe, decontamination, host_rules, repeated_passages, simhash, token_counts
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,3 +48,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain passages of the benchmark, with the items."""
+    return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))

@@ -153,10 +153,24 @@ def _spans(places: np.ndarray, length: int) -> np.ndarray:
     return np.stack([starts[opens], ends[np.append(np.flatnonzero(opens)[1:] - 1, len(ends) - 1)]], axis=1)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, keep: tuple[str, ...] = ()) -> DataFrame:
+def _to_characters(spans: np.ndarray, raw: bytes) -> np.ndarray:
+    """``spans`` without the parts of characters at their ends."""
+    inner = []
+    for start, end in spans.tolist():
+        while start < end and raw[start] & 0xC0 == 0x80:
+            start += 1
+        while end < len(raw) and end > start and raw[end] & 0xC0 == 0x80:
+            end -= 1
+        if start < end:
+            inner.append((start, end))
+    return np.array(inner, np.int64).reshape(-1, 2)
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id, ``row`` (a struct of the columns in ``keep``,
     if any), ``spans`` (start and end of each removed run of bytes), n_bytes, and
-    ``kept``, the remaining bytes. ``length`` is from 2 to 128."""
+    ``kept``, the remaining bytes. ``length`` is from 2 to 128. With
+    ``whole_characters``, a character that is only partly covered stays."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("key"),
@@ -204,6 +218,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 raw = text.encode()
                 own = _spans(np.array(places or (), np.int64), length)
+                if whole_characters:
+                    own = _to_characters(own, raw)
                 edges = [0, *own.ravel().tolist(), len(raw)]
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "end": b} for a, b in own.tolist()])

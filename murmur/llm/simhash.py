@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.llm.components import component_roots
@@ -47,15 +47,23 @@ def fingerprint(text: str, width: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE) -> DataFrame:
-    """Per row of ``docs``: doc_id and its fingerprint as a signed long."""
+    """Per row of ``docs``: doc_id, its fingerprint as a signed long (fp), and a
+    hash of both id and text (row_key)."""
 
     def run(batches):
         for batch in slices(batches):
             found = np.array([fingerprint(text, width) for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(found.view(np.int64))], ["doc_id", "row_key", "fp"])
 
     source = id_and_text(docs, id_col, text_col)
-    return map_batches(source, run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, fp long")
+    source = source.withColumn("row_key", row_key(F.col("doc_id"), F.col("text")))
+    kind = source.schema["row_key"].dataType.simpleString()
+    return map_batches(source, run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, row_key {kind}, fp long")
+
+
+def row_key(doc_id: Column, text: Column) -> Column:
+    """96 bits that tell rows apart unless they are equal in id and text."""
+    return F.struct(F.xxhash64(doc_id, text).alias("a"), F.hash(text, doc_id).alias("b"))
 
 
 def spanning_links(found: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, int]]:
@@ -118,18 +126,38 @@ def _as_links(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
 
+def _grouped(found: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint in ``found`` (``of``) with its group's smallest doc_id
+    (component_id) and smallest fingerprint (root)."""
+    distinct = materialise(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    roots = component_roots(links(distinct, max_bits))  # only of linked fingerprints
+    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    rooted = materialise(rooted, "rooted-fingerprints")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return materialise(rooted.join(smallest, "root").select(F.col("fp").alias("of"), "component_id", "root"), "groups")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """Per row of ``docs``: doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest doc_id that links lead to."""
     found = materialise(fingerprints(docs, id_col, text_col, width), "fingerprints")
-    distinct = materialise(found.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = component_roots(links(distinct, max_bits))  # only of linked fingerprints
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    rooted = materialise(rooted, "rooted-fingerprints")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = materialise(rooted.join(smallest, "root").select(F.col("fp").alias("of"), "component_id"), "groups")
+    groups = _grouped(found, max_bits)
     return found.join(groups, found["fp"] == groups["of"], "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SHINGLE, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, columns as they
+    are: the one with the smallest id (null last), then the least hash of its text."""
+    found = materialise(fingerprints(docs, id_col, text_col, width), "fingerprints")
+    groups = _grouped(found, max_bits)
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
+    first = found.join(groups, found["fp"] == groups["of"]).groupBy("root").agg(F.min(order).alias("first"))
+    first = materialise(first.select("first.row_key"), "kept")
+    rows = docs.select(F.struct("*").alias("row"), row_key(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("row_key"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

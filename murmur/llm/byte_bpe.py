@@ -129,7 +129,10 @@ class Codec:
         return [decoder.decode(self.bytes_of[i]) for i in ids]
 
 
-codec = functools.lru_cache(maxsize=2)(Codec)  # one for all tasks of a worker
+@functools.lru_cache(maxsize=2)
+def codec(vocabulary: str) -> Codec:
+    """One codec for all tasks of a worker."""
+    return Codec(vocabulary)
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

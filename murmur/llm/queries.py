@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import byte_bpe, decontamination, host_rules, repeated_passages, simhash, token_counts
+from murmur.llm import (
+    byte_bpe,
+    chat_perspectives,
+    decontamination,
+    host_rules,
+    language_id,
+    language_model,
+    repeated_passages,
+    simhash,
+    token_counts,
+)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,3 +63,18 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain passages of the benchmark, with the items."""
     return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a language model of the corpus."""
+    return language_model.score(_read(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, learned from the documents' languages."""
+    return language_id.identify(_read(spark, folder, "pages"), _read(spark, folder, "documents"))
+
+
+def chat_renderings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation from the perspective of each of its speakers."""
+    return chat_perspectives.render(_read(spark, folder, "conversations"))

@@ -76,7 +76,10 @@ class Counter:
         return len(between) - 1 + sum(sum(map(self.counts.__getitem__, part)) for part in found)
 
 
-counter = functools.lru_cache(maxsize=2)(Counter)  # one for all tasks of a worker
+@functools.lru_cache(maxsize=2)
+def counter(description: str, whole: tuple[str, ...]) -> Counter:
+    """One counter for all tasks of a worker."""
+    return Counter(description, whole)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

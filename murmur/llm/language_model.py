@@ -33,8 +33,8 @@ GROUPS = 16
 CLASSES = GROUPS * GROUPS
 END = CLASSES - 1  # the class of the end of a text, and of what stands before one
 SHARED = 32  # classes for rare endings
-ROW_BITS = 18
-ROUNDS = 10
+ROW_BITS = 17
+ROUNDS = 8
 _END_WORD, _END_TAIL = 1, 1 << 16
 _FREQUENT = 1 << 20
 
@@ -105,13 +105,26 @@ def _added_up(*factors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.n
     return np.concatenate(rows), both[:, :GROUPS], both[:, GROUPS:]
 
 
+def packed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in use, in half precision: what is sent to the tasks."""
+    rows = np.flatnonzero(weights.any(axis=1))
+    return rows.astype(np.int32), weights[rows].astype(np.float16)
+
+
+def unpacked(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    weights = np.zeros((1 << ROW_BITS, GROUPS), np.float32)
+    weights[rows] = values
+    return weights
+
+
 def train(trigrams: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Weights for ``trigrams`` (context, class, n) by damped diagonal Newton steps."""
     weights = np.zeros((1 << ROW_BITS, GROUPS))
     by_context = materialise(trigrams.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next")), "contexts")  # at most 256 each
     for _ in range(rounds):
 
-        def run(batches, weights=weights.astype(np.float32)):
+        def run(batches, sent=packed(weights)):
+            weights = unpacked(*sent)
             for batch in batches:
                 for start in range(0, batch.num_rows, 2048):
                     part = batch.slice(start, 2048)
@@ -130,7 +143,7 @@ def train(trigrams: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
         if len(found):
             rows, step, curve = found[:, 0].astype(np.int64), found[:, 1 : GROUPS + 1], found[:, GROUPS + 1 :]
             weights[rows] += np.clip((step - weights[rows]) / (curve + 1), -4, 4) / 4  # four features share each step
-    return weights.astype(np.float32)
+    return weights
 
 
 def class_of_endings(endings: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -181,9 +194,10 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds
             yield _count_rows(*np.unique(contexts(found, begins) * CLASSES + found, return_counts=True))
 
     trigrams = map_batches(training, count_trigrams, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-    weights = train(trigrams.select(F.shiftright("value", 8).alias("context"), (F.col("value") % CLASSES).alias("class"), "n"))
+    sent = packed(train(trigrams.select(F.shiftright("value", 8).alias("context"), (F.col("value") % CLASSES).alias("class"), "n")))
 
     def score_texts(batches):
+        weights = unpacked(*sent)
         words_known, log_counts = frequent[:, 0], np.log10(frequent[:, 1] + 1.0)
         for batch in slices(batches):
             words, tails, begins = tokens(batch.column("text"))

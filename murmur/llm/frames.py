@@ -39,7 +39,7 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of at most ``most`` bytes of ``column``
     (a longer value gets a slice of its own), to bound a step's memory."""
     for batch in batches:

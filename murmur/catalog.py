@@ -51,7 +51,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def envelope_topic(data_dir: str, name: str | None = DEFAULT_TOPIC) -> Topic:
     """The folder's envelope dataset as a topic (``name=None``: all topics)."""
-    return Topic(name=name, path=data_dir, path_glob=f"{ENVELOPES}.parquet")
+    return Topic(name=name, path=tables.stream_path(data_dir, ENVELOPES))
 
 
 def raw(spark, data_dir):
@@ -83,6 +83,8 @@ def _run_to_end(query) -> None:
 
 
 AVAILABLE_NOW = {"availableNow": True}
+# A replay touches many hours at once, so its rows are routed by hour.
+REPLAY_WRITERS = 4
 
 
 # --------------------------------------------------------------------------
@@ -197,7 +199,7 @@ def _read_relayed(back: DataFrame) -> DataFrame:
 def ingest_job(spark, data_dir):
     """Run the landing stream over the whole topic and read the table back."""
     out, ck = scratch_path(spark, "raw"), scratch_path(spark, "ingest-ck")
-    _run_to_end(ingest.ingest_job(spark, envelope_topic(data_dir), out, ck, AVAILABLE_NOW))
+    _run_to_end(ingest.ingest_job(spark, envelope_topic(data_dir), out, ck, AVAILABLE_NOW, writers_per_hour=REPLAY_WRITERS))
     return tables.parquet_scan(spark, out)
 
 
@@ -205,9 +207,9 @@ def micro_batch_trigger(spark, data_dir):
     """Run the landing stream on a processing-time trigger (small files per
     trigger, so several micro-batches), wait until all available input is
     processed, stop it and read the table back."""
-    topic = Topic(name=DEFAULT_TOPIC, path=data_dir, path_glob=f"{ENVELOPES}.parquet", max_files_per_trigger=1)
+    topic = Topic(name=DEFAULT_TOPIC, path=tables.stream_path(data_dir, ENVELOPES), max_files_per_trigger=1)
     out, ck = scratch_path(spark, "raw"), scratch_path(spark, "ingest-ck")
-    query = ingest.ingest_job(spark, topic, out, ck, {"processingTime": "1 second"})
+    query = ingest.ingest_job(spark, topic, out, ck, {"processingTime": "1 second"}, writers_per_hour=REPLAY_WRITERS)
     try:
         query.processAllAvailable()
     finally:
@@ -247,7 +249,7 @@ def hour_partitioned_write(spark, data_dir):
 
 def parquet_stream_sink(spark, data_dir):
     """Append the raw table, read as a file stream, to a Parquet sink."""
-    src = spark.readStream.schema(raw(spark, data_dir).schema).option("pathGlobFilter", "raw_messages.parquet").parquet(data_dir)
+    src = spark.readStream.schema(raw(spark, data_dir).schema).parquet(tables.stream_path(data_dir, "raw_messages"))
     out, ck = scratch_path(spark, "sink"), scratch_path(spark, "sink-ck")
     _run_to_end(ingest.start_file_sink(src, out, ck, AVAILABLE_NOW))
     return tables.parquet_scan(spark, out)

@@ -66,10 +66,8 @@ class ScoringRules:
 
 DEFAULT_RULES = ScoringRules()
 
-# A lookup table above this many rows is not broadcast nor shipped to Python
-# workers; scoring then uses a shuffle join instead.
+# A lookup table above this many rows is not broadcast by hint.
 MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-MAX_UDF_LOOKUP_ROWS = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -98,12 +96,9 @@ def lookup_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     )
 
 
-def collect_lookup(lookup: DataFrame, max_rows: int = MAX_UDF_LOOKUP_ROWS):
-    """The lookup table as two dicts, or None when it has more than
-    ``max_rows`` rows (then it stays distributed)."""
-    rows = lookup.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
+def collect_lookup(lookup: DataFrame):
+    """The lookup table as two dicts. Hand-rated lists are small next to memory."""
+    rows = lookup.collect()
     valences = {r["token"]: r["valence"] for r in rows if r["valence"] is not None}
     roles = {r["token"]: r["role"] for r in rows if r["role"] is not None}
     return valences, roles

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.functions import timebuckets as tb
-from murmur.operators import ordered
 from murmur.operators.records import normalize_channel, watched_channels
 from murmur.operators.sizing import broadcast_if_small
 
@@ -172,7 +171,7 @@ def volume_anomaly_detection(raw: DataFrame, min_hours: int = 48, sigmas: float
     hourly = hourly_counts(raw)
     stats = hourly.groupBy("channel").agg(
         F.sum("messages").alias("_s"),
-        F.sum(F.col("messages") * F.col("messages")).alias("_ss"),
+        F.sum(F.col("messages").cast("double") * F.col("messages")).alias("_ss"),
         ((F.unix_micros(F.max("hour")) - F.unix_micros(F.min("hour"))) / F.lit(tb.HOUR_US) + 1).alias("_n"),
     ).where(F.col("_n") >= min_hours)
     stats = stats.select(
@@ -216,59 +215,26 @@ def spam_burst_detection(raw: DataFrame, factor: float = 10.0, floor: int = 30)
     )
 
 
-# Channels with more rows than this are sessionised in time chunks.
-HOT_CHANNEL_ROWS = ordered.DEFAULT_MAX_GROUP_ROWS
-
-
-def _sessions_whole(rows: DataFrame, gap_us: int) -> DataFrame:
-    """Sessions with one window per channel; for channels of bounded size."""
-    w = Window.partitionBy("channel").orderBy("timestamp")
-    prev = F.lag("timestamp").over(w)
-    starts = rows.withColumn(
-        "_new", (prev.isNull() | (F.unix_micros("timestamp") - F.unix_micros(prev) > F.lit(gap_us))).cast("int")
-    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("channel", "_sid").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-    ).drop("_sid")
-
-
-def _sessions_chunked(rows: DataFrame, gap_us: int, chunk_us: int) -> DataFrame:
-    """Sessions computed in time chunks, so no task holds a whole channel."""
-    chunk = F.floor(F.unix_micros("timestamp") / F.lit(chunk_us))
-    with_prev = ordered.previous_value(rows, ["channel"], "timestamp", "timestamp", chunk, "_prev")
-    starts = with_prev.withColumn(
-        "_start_mark",
-        F.when(
-            F.col("_prev").isNull() | (F.unix_micros("timestamp") - F.unix_micros("_prev") > F.lit(gap_us)),
-            F.col("timestamp"),
-        ),
-    )
-    with_start = ordered.running_max_upto(starts, ["channel"], "timestamp", "_start_mark", chunk, "session_start")
-    return with_start.groupBy("channel", "session_start").agg(
-        F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("messages")
-    )
-
-
-def chat_sessions(
-    raw: DataFrame, gap_minutes: int = 30, chunk_us: int = tb.HOUR_US, hot_rows: int = HOT_CHANNEL_ROWS
-) -> DataFrame:
+def chat_sessions(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each channel's rows into sessions: a new session starts when the
     time since the channel's previous row exceeds the gap (exactly the gap
     stays in the session). One row per session with its first and last time
     and its rows.
 
-    A per-channel row count (partially aggregated, so cheap) splits the
-    channels. Channels with at most ``hot_rows`` rows are sessionised with one
-    window each, so no window group exceeds that size. Busier channels are
-    processed in ``chunk_us`` time chunks (see :mod:`murmur.operators.ordered`)
-    and spread over many tasks. The hot-channel list holds at most
-    rows / ``hot_rows`` entries and is broadcast only after a size check."""
-    rows = _with_channel(raw).select("channel", "timestamp")
-    gap_us = gap_minutes * tb.MINUTE_US
-    quiet, busy_rows = ordered.split_by_size(rows, ["channel"], hot_rows)
-    small = _sessions_whole(quiet, gap_us)
-    busy = _sessions_chunked(busy_rows, gap_us, chunk_us)
-    cols = ["channel", "session_start", "session_end", "messages"]
-    return small.select(*cols).unionByName(busy.select(*cols))
+    Rows of one minute always share a session, so each channel is first summed
+    up by minute. What is left to order has a row per active minute, however
+    busy the channel is. ``gap_minutes`` is at least 1."""
+    minutes = (
+        _with_channel(raw)
+        .groupBy("channel", tb.minute_start(F.col("timestamp")).alias("_minute"))
+        .agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_to"), F.count(F.lit(1)).alias("_n"))
+    )
+    w = Window.partitionBy("channel").orderBy("_minute")
+    silence = F.unix_micros("_from") - F.unix_micros(F.lag("_to").over(w))
+    starts = minutes.withColumn("_new", F.coalesce(silence > gap_minutes * tb.MINUTE_US, F.lit(True)).cast("long"))
+    return (
+        starts.withColumn("_session", F.sum("_new").over(w))
+        .groupBy("channel", "_session")
+        .agg(F.min("_from").alias("session_start"), F.max("_to").alias("session_end"), F.sum("_n").alias("messages"))
+        .drop("_session")
+    )

@@ -37,14 +37,16 @@ def lexicon_validation(
             F.explode(F.array(*[F.when(c, F.lit(name)) for name, c in checks])).alias("problem"),
         )
 
-    ratings_mean = F.aggregate("ratings", F.lit(0.0), lambda acc, x: acc + x) / F.size("ratings")
+    # An entry without ratings has no mean that its valence could equal.
+    ratings_mean = F.try_divide(F.aggregate("ratings", F.lit(0.0), lambda acc, x: acc + x), F.size("ratings"))
+    off = F.coalesce(F.abs(F.col("valence") - ratings_mean) > mean_tolerance, F.size("ratings") == 0)
     lex_checks = lexicon.select(
         F.lit(lexicon_name).alias("source"),
         F.col("token"),
         F.explode(
             F.array(
                 F.when((F.col("valence") < -4) | (F.col("valence") > 4), F.lit("out_of_range")),
-                F.when(F.abs(F.col("valence") - ratings_mean) > mean_tolerance, F.lit("mean_mismatch")),
+                F.when(off, F.lit("mean_mismatch")),
             )
         ).alias("problem"),
     )

@@ -11,10 +11,6 @@ helpers split each group into ordered chunks instead:
 
 The result equals the one-task window exactly; no group is ever held by a
 single task, only a chunk of bounded width.
-
-With ``max_group_rows`` set, a cheap per-group count first splits the groups.
-Those with at most that many rows take the plain window (one pass, and no
-group larger than the bound); only the larger ones go through the chunks.
 """
 
 from __future__ import annotations
@@ -22,20 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.operators.sizing import broadcast_if_small
-
-# Groups up to this many rows are ordered with a plain window.
-DEFAULT_MAX_GROUP_ROWS = 1_000_000
-
-
-def split_by_size(df: DataFrame, groups: list[str], max_group_rows: int):
-    """``(small, large)``: rows of groups with at most / more than
-    ``max_group_rows`` rows. The list of large groups has at most
-    rows / ``max_group_rows`` entries and is broadcast after a size check."""
-    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    large = broadcast_if_small(counts.where(F.col("_n") > max_group_rows).select(*groups))
-    return df.join(large, groups, "left_anti"), df.join(large, groups, "left_semi")
-
 
 def _chunked(df: DataFrame, chunk: Column) -> DataFrame:
     return df.withColumn("_chunk", chunk)
@@ -48,17 +30,12 @@ def previous_value(
     value_col: str,
     chunk: Column,
     out_col: str,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row in ``order_col`` order
     within ``groups`` (null for the first row). ``chunk`` must be a
     non-decreasing function of ``order_col`` (e.g. ``floor(order / width)``).
     Rows tied in ``order_col`` get the value of some other tied row or of the
     row before the tie, so use it where ties are equal or absent."""
-    if max_group_rows is not None:
-        small, large = split_by_size(df, groups, max_group_rows)
-        plain = small.withColumn(out_col, F.lag(value_col).over(Window.partitionBy(*groups).orderBy(order_col)))
-        return plain.unionByName(previous_value(large, groups, order_col, value_col, chunk, out_col))
     c = _chunked(df, chunk)
     last = c.groupBy(*groups, "_chunk").agg(F.max_by(value_col, order_col).alias("_last"))
     carry = last.withColumn(
@@ -78,16 +55,10 @@ def running_max_before(
     value_col: str,
     chunk: Column,
     out_col: str,
-    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a smaller
     ``order_col`` in the same group (null when there is none). ``order_col``
     must be unique within a group."""
-    if max_group_rows is not None:
-        small, large = split_by_size(df, groups, max_group_rows)
-        frame = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-        plain = small.withColumn(out_col, F.max(value_col).over(frame))
-        return plain.unionByName(running_max_before(large, groups, order_col, value_col, chunk, out_col))
     c = _chunked(df, chunk)
     tops = c.groupBy(*groups, "_chunk").agg(F.max(value_col).alias("_top"))
     carry = tops.withColumn(
@@ -101,23 +72,3 @@ def running_max_before(
         out_col, F.greatest(F.max(value_col).over(w), F.col("_carry"))
     )
     return out.drop("_chunk", "_carry")
-
-
-def running_max_upto(
-    df: DataFrame, groups: list[str], order_col: str, value_col: str, chunk: Column, out_col: str
-) -> DataFrame:
-    """Like :func:`running_max_before` but including the row itself and all
-    rows tied with it in ``order_col``."""
-    c = _chunked(df, chunk)
-    tops = c.groupBy(*groups, "_chunk").agg(F.max(value_col).alias("_top"))
-    carry = tops.withColumn(
-        "_carry",
-        F.max("_top").over(
-            Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).drop("_top")
-    w = Window.partitionBy(*groups, "_chunk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, 0)
-    out = c.join(carry, [*groups, "_chunk"], "left").withColumn(
-        out_col, F.greatest(F.max(value_col).over(w), F.col("_carry"))
-    )
-    return out.drop("_chunk", "_carry")

@@ -31,18 +31,17 @@ def sentiment_score(
 
 
 def default_scorer(lexicon: DataFrame, modifiers: DataFrame, rules: snt.ScoringRules = snt.DEFAULT_RULES):
-    """The rule scorer over the given lists, or None when the lists are too
-    large to ship to Python workers."""
-    collected = snt.collect_lookup(snt.lookup_table(lexicon, modifiers))
-    if collected is None:
-        return None
-    valences, roles = collected
+    """The rule scorer over the given lists."""
+    valences, roles = snt.collect_lookup(snt.lookup_table(lexicon, modifiers))
     return snt.RuleScorer(valences, roles, rules)
 
 
 def scorer_udf(scorer: Callable[[str], float]):
     """A float pandas UDF calling ``scorer`` on each non-null text. A scorer
-    error gives a null score for that row instead of failing the task."""
+    error gives a null score for that row instead of failing the task. Each
+    distinct text of a batch is scored once, as chat repeats itself."""
+    if not callable(scorer):
+        raise ValueError("a scorer is required")
 
     def safe(text):
         if text is None:
@@ -62,7 +61,7 @@ def scorer_udf(scorer: Callable[[str], float]):
     @pandas_udf("float")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(safe, na_action="ignore").astype("float64")
+            yield texts.map({text: safe(text) for text in texts.dropna().unique()}).astype("float64")
 
     return score
 
@@ -80,8 +79,7 @@ def add_sentiment_column(
 
     ``scorer`` is any ``str -> float``; by default the rule scorer over
     ``lexicon`` and ``modifiers``. ``method="join"`` instead scores the
-    distinct texts on the JVM and joins the scores back on the text, which is
-    also what happens when the lists are too large for the UDF path.
+    distinct texts on the JVM and joins the scores back on the text.
     """
     if scorer is None and method == "udf":
         scorer = default_scorer(lexicon, modifiers)

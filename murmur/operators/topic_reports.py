@@ -62,9 +62,11 @@ def classify_payloads(records: DataFrame) -> DataFrame:
 
 def payload_quality_report(envelopes: DataFrame, topic: str = "live_chat") -> DataFrame:
     """Per UTC hour of record time, distinct records of ``topic`` by payload class."""
-    records = classify_payloads(distinct_records(envelopes.where(F.col("topic") == topic)))
+    # Classes are found where the payloads lie; copies have equal ones.
+    classed = classify_payloads(envelopes.where(F.col("topic") == topic))
     cls = F.col("payload_class")
-    return records.groupBy(tb.hour_start(F.col("timestamp")).alias("hour")).agg(
+    records = classed.select(*KEY_COLUMNS, tb.hour_start(F.col("timestamp")).alias("hour"), cls).dropDuplicates(list(KEY_COLUMNS))
+    return records.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         *[_count_if(cls == c).alias(c) for c in (pl.OK, *pl.PAYLOAD_CLASSES[:-1])],
     ).select("hour", "records", pl.OK, *pl.PAYLOAD_CLASSES[:-1])
@@ -105,7 +107,6 @@ def late_arrival_report(envelopes: DataFrame, chunk_width: int = OFFSET_CHUNK) -
         "timestamp",
         F.floor(F.col("offset") / F.lit(chunk_width)),
         "_before",
-        max_group_rows=ordered.DEFAULT_MAX_GROUP_ROWS,
     )
     lateness = F.when(
         F.col("timestamp") < F.col("_before"),
@@ -134,7 +135,6 @@ def offset_gap_report(envelopes: DataFrame, chunk_width: int = OFFSET_CHUNK) ->
         "offset",
         F.floor(F.col("offset") / F.lit(chunk_width)),
         "after_offset",
-        max_group_rows=ordered.DEFAULT_MAX_GROUP_ROWS,
     )
     return with_prev.where(F.col("offset") - F.col("after_offset") > 1).select(
         "topic",
@@ -149,9 +149,10 @@ def redelivery_report(envelopes: DataFrame) -> DataFrame:
     """Records delivered more than once: ``copies`` and whether the copies
     differ in any column (nulls compare equal)."""
     content = F.struct("key", "value", "timestamp", "timestampType")
+    repeated = envelopes.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
     return (
-        envelopes.groupBy(*KEY_COLUMNS)
+        envelopes.join(repeated, list(KEY_COLUMNS), "left_semi")
+        .groupBy(*KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.min(content).alias("_lo"), F.max(content).alias("_hi"))
-        .where(F.col("copies") > 1)
         .select(*KEY_COLUMNS, "copies", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"))
     )

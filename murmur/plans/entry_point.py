@@ -7,7 +7,7 @@ locations, the lexicon and modifier locations, the object-store endpoint and
 keys, and the watched channels (the relay job publishes their events, read
 from ``storage.events``, to the same topic the ingest job consumes)::
 
-    {"kafka": {"bootstrap_servers": "broker:9092", "topic": "live_chat"},
+    {"kafka": {"bootstrap_servers": "broker:9092", "topic": "live_chat", "max_offsets_per_trigger": 5000000},
      "storage": {"raw": "s3a://raw/", "processed": "s3a://processed/", "events": "s3a://events/",
                  "checkpoints": "s3a://raw/_checkpoints",
                  "endpoint": "http://store:9000", "access_key": "...", "secret_key": "..."},
@@ -81,7 +81,7 @@ class Settings:
         return ObjectStore(s.get("endpoint"), s.get("access_key"), s.get("secret_key"))
 
     def topic(self) -> Topic:
-        return Topic(name=self.get("kafka", "topic"), brokers=self.get("kafka", "bootstrap_servers"))
+        return Topic(name=self.get("kafka", "topic"), brokers=self.get("kafka", "bootstrap_servers"), max_offsets_per_trigger=self.get("kafka", "max_offsets_per_trigger"))
 
     def channels(self) -> list[str]:
         return list(self.raw.get("channels") or [])

@@ -50,13 +50,10 @@ def landed_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
     return landed_rows(drop_redeliveries(envelopes) if dedupe else envelopes)
 
 
-def spread_by_hour(rows: DataFrame, writers_per_hour: int = 1) -> DataFrame:
+def spread_by_hour(rows: DataFrame, writers_per_hour: int) -> DataFrame:
     """Route each hour's rows to ``writers_per_hour`` tasks before a
     partitioned sink, so a micro-batch writes about that many files per hour
-    it touches instead of one per task and hour. More than one writer spreads
-    a heavy hour (e.g. a large first batch) over several tasks."""
-    if writers_per_hour <= 1:
-        return rows.repartition(*tables.HOUR_KEYS)
+    it touches instead of one per task and hour."""
     salt = F.pmod(F.xxhash64("channel", "message", "timestamp"), F.lit(writers_per_hour))
     return rows.repartition(*tables.HOUR_KEYS, salt)
 
@@ -91,15 +88,22 @@ def ingest_job(
     raw_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe: bool = True,
+    dedupe: bool | None = None,
     sink_options: dict | None = None,
-    writers_per_hour: int = 1,
+    writers_per_hour: int | None = None,
 ) -> StreamingQuery:
     """Start the topic-to-raw-table stream. ``trigger={"availableNow": True}``
     processes what is available and stops; the default runs every 10 seconds.
+
+    A live micro-batch holds little but the current hour, so every task writes
+    its own rows and nothing is shuffled. Set ``writers_per_hour`` for replays,
+    whose batches hold many hours. Re-delivered copies are dropped only from
+    mirrors of a topic by default, as Kafka yields each offset once.
     Bound the size of each micro-batch with the topic's
     ``max_offsets_per_trigger`` (or ``max_files_per_trigger``)."""
-    rows = spread_by_hour(landed_stream(topic.read_stream(spark), dedupe), writers_per_hour)
+    rows = landed_stream(topic.read_stream(spark), not topic.brokers if dedupe is None else dedupe)
+    if writers_per_hour:
+        rows = spread_by_hour(rows, writers_per_hour)
     return start_file_sink(rows, raw_path, checkpoint, trigger, tables.HOUR_KEYS, options=sink_options)
 
 

@@ -1,9 +1,7 @@
 """Table maintenance: moving to the typed hour layout and compacting hours.
 
-Both jobs write a complete new table next to the old one and never touch the
-old files, so readers of the old location see whole hours until they are
-pointed at the new location (for a catalog table, ``ALTER TABLE ... SET
-LOCATION`` per table or per partition, which is a single metadata update).
+Neither job removes old files: the migration writes a new table, and compaction
+moves the hours it replaced beside the table.
 """
 
 from __future__ import annotations
@@ -51,23 +49,26 @@ def hour_sizes(spark: SparkSession, root: str) -> DataFrame:
     return files.groupBy("dt", "hr").agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
 
 
-def compact_hours(spark: SparkSession, root: str, new_root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a ``dt``/``hr`` table into ``new_root`` with about
-    ``ceil(hour bytes / target_bytes)`` files per hour and the same rows.
+def compact_hours(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the hours of a ``dt``/``hr`` table that have more files than
+    ``ceil(hour bytes / target_bytes)``, with the same rows.
 
-    Each hour's rows are spread over that many buckets by a hash of the row;
-    every bucket is written by exactly one task, so an hour never gets more
-    files than buckets and a heavy hour is still written in parallel."""
-    sizes = hour_sizes(spark, root).select(
-        "dt", "hr", F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1)).cast("int").alias("_buckets")
-    )
-    data = tables.parquet_scan(spark, root)
-    cols = [c for c in data.columns if c not in tables.HOUR_KEYS]
-    # One row per hour: bounded by the calendar, not by data volume.
-    bucketed = data.join(broadcast_if_small(sizes), list(tables.HOUR_KEYS), "left").withColumn(
-        "_bucket", F.pmod(F.xxhash64(*cols), F.coalesce(F.col("_buckets"), F.lit(1)))
-    )
-    buckets_total = int(sizes.agg(F.sum("_buckets")).first()[0] or 1)
-    out = bucketed.repartition(buckets_total, "dt", "hr", "_bucket").drop("_buckets", "_bucket")
-    out.write.mode("errorifexists").partitionBy(*tables.HOUR_KEYS).parquet(new_root)
-    return tables.parquet_scan(spark, new_root)
+    The hours are first written beside the table. Each then takes its old
+    folder's place in one move, so readers find every hour whole, and a failed
+    write changes nothing. The old folders are kept beside the table. Hours that
+    are compact aren't read. The table of a streaming sink is refused, because
+    the sink's log names its files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root, "_spark_metadata")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise ValueError(f"{root} belongs to a streaming sink")
+    wanted = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1))
+    hours = hour_sizes(spark, root).where(F.col("files") > wanted).select(*tables.HOUR_KEYS).collect()  # the calendar bounds them
+    if hours:
+        new, old = tables.beside(root, "compacted"), tables.beside(root, "replaced")
+        loose = broadcast_if_small(spark.createDataFrame(hours, "dt date, hr int"))
+        rows = tables.parquet_scan(spark, root).join(loose, list(tables.HOUR_KEYS), "left_semi")
+        tables.parquet_write(rows.hint("rebalance", *tables.HOUR_KEYS), new, partition_by=tables.HOUR_KEYS)
+        for hour in hours:
+            folder = f"dt={hour.dt}/hr={hour.hr}"
+            tables.swap(spark, f"{new}/{folder}", f"{root}/{folder}", f"{old}/{folder}")
+    return tables.parquet_scan(spark, root)

@@ -45,10 +45,19 @@ def scoring_job(
     preview_rows: int = 20,
 ) -> DataFrame:
     """Read the raw table from its root, score every row, write the processed
-    table unpartitioned and print a preview of the written rows. Returns the
-    processed table as read back."""
+    table and print a preview of the written rows. Returns the processed table
+    as read back.
+
+    A landed table's hour keys stay partition keys, which later incremental runs
+    need. ``mode="overwrite"`` writes a complete new table before it takes the
+    old one's place."""
     raw = tables.parquet_scan(spark, raw_path)
-    tables.parquet_write(score_table(raw, lexicon, modifiers, scorer), processed_path, mode=mode)
+    scored = score_table(raw, lexicon, modifiers, scorer)
+    keys = tables.HOUR_KEYS if set(tables.HOUR_KEYS) <= set(raw.columns) else None
+    if mode == "overwrite":
+        tables.replace_table(scored, processed_path, keys)
+    else:
+        tables.parquet_write(scored, processed_path, mode, keys)
     out = tables.parquet_scan(spark, processed_path)
     if preview_rows:
         preview(out, preview_rows)
@@ -75,9 +84,10 @@ def incremental_scoring(
     lexicon: DataFrame | None,
     modifiers: DataFrame | None,
     scorer: Callable[[str], float] | None = None,
-    hour_col: str = "window",
 ) -> DataFrame:
-    """Bring a processed table partitioned by ``hour_col`` up to date.
+    """Bring a processed table partitioned by hour up to date. The keys are
+    ``dt`` and ``hr`` if the raw table has them, else the text ``window``; a
+    table that isn't partitioned by them is refused before anything is written.
 
     A raw hour is rescored when the processed table lacks it or holds a
     different number of rows for it; those hours are replaced whole (dynamic
@@ -87,21 +97,24 @@ def incremental_scoring(
     checkpoint_root(spark)
     raw = tables.parquet_scan(spark, raw_path)
     processed = tables.parquet_scan(spark, processed_path)
-    raw_counts = raw.groupBy(hour_col).agg(F.count(F.lit(1)).alias("_raw"))
-    done_counts = processed.groupBy(hour_col).agg(F.count(F.lit(1)).alias("_done"))
+    keys = list(tables.HOUR_KEYS) if set(tables.HOUR_KEYS) <= set(raw.columns) else ["window"]
+    if not all(f"/{key}=" in file for file in processed.inputFiles()[:1] for key in keys):
+        raise ValueError(f"{processed_path} is not partitioned by {', '.join(keys)}")
+    raw_counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_raw"))
+    done_counts = processed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_done"))
     stale = (
-        raw_counts.join(done_counts, hour_col, "left")
+        raw_counts.join(done_counts, keys, "left")
         .where(F.col("_done").isNull() | (F.col("_done") != F.col("_raw")))
-        .select(hour_col)
+        .select(*keys)
         .checkpoint()
     )
     # One row per stale hour: bounded by the calendar, and checked.
-    todo = raw.join(broadcast_if_small(stale), hour_col, "left_semi")
-    scored = score_table(todo, lexicon, modifiers, scorer).hint("rebalance", hour_col)
+    todo = raw.join(broadcast_if_small(stale), keys, "left_semi")
+    scored = score_table(todo, lexicon, modifiers, scorer).hint("rebalance", *keys)
     (
         scored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(hour_col)
+        .partitionBy(*keys)
         .parquet(processed_path)
     )
     return tables.parquet_scan(spark, processed_path).select(*OUTPUT_COLUMNS)

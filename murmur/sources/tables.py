@@ -8,6 +8,8 @@ of unfinished or failed batches are never seen.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The location to give a file stream. A pattern that fits only the table's
+    own name reads it whether it is one file or a folder of files."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -75,6 +83,32 @@ def hour_partitioned_write(
     writer.parquet(path)
 
 
-def literal_table(spark: SparkSession, rows, names) -> DataFrame:
-    """A small table from local tuples with inferred types."""
-    return spark.createDataFrame(rows, list(names))
+def replace_table(df: DataFrame, path: str, partition_by=None) -> str:
+    """Write ``df`` beside the table at ``path``, then put it in its place.
+
+    The old table stays readable until the new one is complete, and is kept
+    under the location returned here; a failed write changes nothing."""
+    new = beside(path, "new")
+    parquet_write(df, new, partition_by=partition_by)
+    return swap(df.sparkSession, new, path)
+
+
+def beside(path: str, purpose: str) -> str:
+    """An unused location next to ``path``."""
+    return f"{path.rstrip('/')}.{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def swap(spark: SparkSession, new: str, path: str, old: str | None = None) -> str:
+    """Move what is at ``path``, if anything, to ``old`` and ``new`` to ``path``."""
+    old = old or beside(path, "replaced")
+    at = {p: spark._jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, old)}
+    files = at[path].getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(at[old].getParent())
+    had = files.exists(at[path])
+    if had and not files.rename(at[path], at[old]):
+        raise OSError(f"can't move {path}")
+    if not files.rename(at[new], at[path]):
+        if had:
+            files.rename(at[old], at[path])
+        raise OSError(f"can't move {new}")
+    return old

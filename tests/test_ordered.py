@@ -32,14 +32,7 @@ def test_previous_value_matches_lag(spark):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_running_max_upto_includes_ties(spark):
-    rows = [("a", 1, 5), ("a", 1, 9), ("a", 2, None), ("a", 300, 1), ("a", 301, None)]
-    df = spark.createDataFrame(rows, "g string, o long, v long")
-    got = ordered.running_max_upto(df, ["g"], "o", "v", F.floor(F.col("o") / 100), "m")
-    assert sorted((r.o, r.m) for r in got.collect()) == [(1, 9), (1, 9), (2, 9), (300, 9), (301, 9)]
-
-
-def test_sessions_agree_whether_channels_are_chunked_or_not(spark):
+def test_sessions_equal_a_walk_over_all_rows(spark):
     import datetime as dt
 
     from murmur.operators import activity
@@ -52,20 +45,12 @@ def test_sessions_agree_whether_channels_are_chunked_or_not(spark):
         rows.append((ch, base + dt.timedelta(minutes=rnd.randrange(0, 6 * 60 * 24))))
     rows += [("hot", base), ("hot", base + dt.timedelta(minutes=30)), (None, base)]
     df = spark.createDataFrame(rows, "channel string, timestamp timestamp")
-    whole = sorted(map(tuple, activity.chat_sessions(df, hot_rows=10**9).collect()))
-    chunked = sorted(map(tuple, activity.chat_sessions(df, hot_rows=0).collect()))
-    mixed = sorted(map(tuple, activity.chat_sessions(df, hot_rows=100).collect()))
-    assert whole == chunked == mixed
-    assert sum(r[3] for r in whole) == 602
-
-
-def test_split_paths_equal_the_plain_window(spark):
-    df = spark.createDataFrame(_rows(), "g string, o long, v long")
-    w = Window.partitionBy("g").orderBy("o")
-    want_max = sorted(df.withColumn("m", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1))).collect())
-    want_lag = sorted(df.withColumn("p", F.lag("o").over(w)).collect())
-    for bound in (0, 50, 10**9):
-        got = ordered.running_max_before(df, ["g"], "o", "v", F.floor(F.col("o") / 50), "m", max_group_rows=bound)
-        assert sorted(got.select(*df.columns, "m").collect()) == want_max
-        got = ordered.previous_value(df, ["g"], "o", "o", F.floor(F.col("o") / 37), "p", max_group_rows=bound)
-        assert sorted(got.select(*df.columns, "p").collect()) == want_lag
+    expected = []
+    for channel, at in sorted(r for r in rows if r[0]):
+        if expected and expected[-1][0] == channel and at - expected[-1][2] <= dt.timedelta(minutes=30):
+            expected[-1][2:] = [at, expected[-1][3] + 1]
+        else:
+            expected.append([channel, at, at, 1])
+    found = activity.chat_sessions(df).select("channel", F.unix_micros("session_start"), F.unix_micros("session_end"), "messages").collect()
+    micros = lambda t: int(t.timestamp()) * 1_000_000
+    assert sorted(map(tuple, found)) == [(c, micros(a), micros(b), n) for c, a, b, n in expected]

@@ -91,11 +91,23 @@ def test_compaction_keeps_rows_and_bounds_files(spark):
     raw = tables.with_hour_keys(_raw(spark).drop("window"))
     root = scratch_path(spark, "small")
     raw.unionByName(raw).unionByName(raw).repartition(6).write.partitionBy("dt", "hr").parquet(root)
-    new_root = scratch_path(spark, "compact")
-    out = maintenance.compact_hours(spark, root, new_root, target_bytes=1 << 20)
-    assert sorted(map(repr, out.collect())) == sorted(map(repr, tables.parquet_scan(spark, root).collect()))
-    for hour_dir in glob.glob(os.path.join(_local(new_root), "dt=*", "hr=*")):
-        assert len(glob.glob(os.path.join(hour_dir, "*.parquet"))) <= 2
+    before = sorted(map(repr, tables.parquet_scan(spark, root).collect()))
+    out = maintenance.compact_hours(spark, root, target_bytes=1 << 20)
+    assert sorted(map(repr, out.collect())) == before
+    files = glob.glob(os.path.join(_local(root), "dt=*", "hr=*", "*.parquet"))
+    assert len(files) == len({os.path.dirname(f) for f in files})
+    maintenance.compact_hours(spark, root, target_bytes=1 << 20)  # nothing is left to do
+    assert sorted(glob.glob(os.path.join(_local(root), "dt=*", "hr=*", "*.parquet"))) == sorted(files)
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark):
+    path = scratch_path(spark, "table")
+    tables.parquet_write(spark.range(5), path)
+    with pytest.raises(Exception, match="stop here"):
+        tables.replace_table(spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop here")))), path)
+    assert tables.parquet_scan(spark, path).count() == 5
+    old = tables.replace_table(spark.range(7), path)
+    assert tables.parquet_scan(spark, path).count() == 7 and tables.parquet_scan(spark, old).count() == 5
 
 
 def test_object_store_settings_mask_keys_and_round_trip(spark):
@@ -110,11 +122,6 @@ def test_object_store_settings_mask_keys_and_round_trip(spark):
     assert objectstore.read_parquet(spark, uri, store).count() == 5
 
 
-def test_literal_table_infers_types(spark):
-    df = tables.literal_table(spark, [("John", 25), ("Jane", 30)], ["name", "age"])
-    assert df.dtypes == [("name", "string"), ("age", "bigint")]
-
-
 def test_topic_options_follow_the_landing_rules():
     from murmur.sources.topics import Topic
 

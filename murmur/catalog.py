@@ -481,6 +481,11 @@ def unknown_token_top_k(spark, data_dir):
     return tokens.unknown_token_top_k(raw(spark, data_dir), lex, mods)
 
 
+def sentiment_shift_drivers(spark, data_dir):
+    """The words that moved each channel's mood most from one busy day to the next."""
+    return tokens.sentiment_shift_drivers(raw(spark, data_dir), lists(spark, data_dir)[0])
+
+
 def lexicon_validation(spark, data_dir):
     """Every problem found in the lexicon and modifier lists."""
     lex, mods = lists(spark, data_dir)

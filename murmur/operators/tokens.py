@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
+from murmur.functions import timebuckets as tb
 from murmur.operators.sizing import broadcast_if_small
 
 
@@ -228,3 +229,32 @@ def channel_lexicon_drift(raw: DataFrame, lexicon: DataFrame, modifiers: DataFra
     ).withColumn("share", F.when(F.col("tokens") > 0, F.col("lexicon_tokens") / F.col("tokens")))
     prev = F.lag("share").over(Window.partitionBy("channel").orderBy("week"))
     return weekly.withColumn("change", F.col("share") - prev)
+
+
+def sentiment_shift_drivers(raw: DataFrame, lexicon: DataFrame, k: int = 5, min_rows: int = 10) -> DataFrame:
+    """Per channel and busy day, the ``k`` lexicon tokens that moved its mood most
+    since its previous busy day.
+
+    A day is busy with at least ``min_rows`` messages. A token weighs its valence
+    times its uses per message. Each day's uses are counted once and serve both
+    that day and the next busy one."""
+    day = tb.utc_date(F.col("timestamp"))
+    rows = raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
+    w = Window.partitionBy("channel").orderBy("day")
+    days = rows.groupBy("channel", day.alias("day")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    days = days.select("*", F.lead("day").over(w).alias("next_day"), F.lag("day").over(w).alias("previous_day"), F.lag("n").over(w).alias("previous_n"))
+    valences = lexicon.groupBy(F.lower("token").alias("token")).agg(F.avg("valence").alias("valence"))
+    uses = rows.select("channel", day.alias("day"), F.explode(tx.lower_tokens(F.col("message"))).alias("token"))
+    uses = uses.join(broadcast_if_small(valences), "token").groupBy("channel", "day", "token", "valence").agg(F.count(F.lit(1)).alias("n_uses"))
+    none = F.lit(0).cast("long")
+    either = F.array(
+        F.struct(F.col("day"), F.col("n_uses").alias("uses"), none.alias("previous_uses")),
+        F.struct(F.col("next_day").alias("day"), none.alias("uses"), F.col("n_uses").alias("previous_uses")),
+    )
+    both = uses.join(days.select("channel", "day", "next_day"), ["channel", "day"]).select("channel", "token", "valence", F.inline(either))
+    both = both.groupBy("channel", "day", "token", "valence").agg(F.sum("uses").alias("uses"), F.sum("previous_uses").alias("previous_uses"))
+    shift = F.round(F.col("valence") * F.col("uses") / F.col("n") - F.col("valence") * F.col("previous_uses") / F.col("previous_n"), 6)
+    moved = both.join(days.where("previous_day is not null").drop("next_day"), ["channel", "day"]).withColumn("shift", shift).where("shift <> 0")
+    order = Window.partitionBy("channel", "day").orderBy(F.abs("shift").desc(), "token")  # no more rows than the lexicon
+    ranked = moved.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("channel", "day", "token", "rank", "previous_day", "shift", "uses", "previous_uses")

@@ -14,6 +14,7 @@ from ``storage.events``, to the same topic the ingest job consumes)::
      "lexicon": {"lexicon": "s3a://ref/lexicon", "modifiers": "s3a://ref/modifiers"},
      "channels": ["somechannel"]}
 
+``kafka.mirror`` names a Parquet copy of the topic to read in place of the brokers.
 The same topic setting serves producer and consumer. An unknown job or a
 missing setting fails before any data is read or written. Settings are never
 logged; the object-store keys are masked wherever the settings are shown.
@@ -72,6 +73,7 @@ class Settings:
             s if k is None else f"{s}.{k}"
             for s, k in REQUIRED[job]
             if (not self.raw.get(s) if k is None else self.get(s, k) in (None, ""))
+            and not (k == "bootstrap_servers" and self.get(s, "mirror"))
         ]
         if missing:
             raise SettingsError(f"job {job!r} is missing settings: {', '.join(missing)}")
@@ -81,6 +83,8 @@ class Settings:
         return ObjectStore(s.get("endpoint"), s.get("access_key"), s.get("secret_key"))
 
     def topic(self) -> Topic:
+        if self.get("kafka", "mirror"):
+            return Topic(name=self.get("kafka", "topic"), path=self.get("kafka", "mirror"))
         return Topic(name=self.get("kafka", "topic"), brokers=self.get("kafka", "bootstrap_servers"), max_offsets_per_trigger=self.get("kafka", "max_offsets_per_trigger"))
 
     def channels(self) -> list[str]:
@@ -100,7 +104,8 @@ def run_job(spark: SparkSession, job: str, settings: Settings, trigger: dict | N
     settings.require(job)
     if job == "ingest":
         return ingest.ingest_job(
-            spark, settings.topic(), settings.get("storage", "raw"), settings.get("storage", "checkpoints"), trigger
+            spark, settings.topic(), settings.get("storage", "raw"), settings.get("storage", "checkpoints"), trigger,
+            writers_per_hour=settings.get("kafka", "writers_per_hour"),
         )
     if job == "relay":
         events = spark.read.parquet(settings.get("storage", "events"))

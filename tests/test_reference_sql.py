@@ -14,7 +14,7 @@ EXACT = [
     "channel_first_last_seen", "hour_over_hour_change", "watchlist_coverage", "message_length_profile",
     "volume_anomaly_detection", "spam_burst_detection", "chat_sessions", "window_consistency_check",
     "copypasta_detection", "rater_majority_label", "rater_agreement", "lexicon_validation", "mention_counts",
-    "unknown_token_top_k", "lexicon_coverage", "sentiment_score", "sentiment_udf_column", "sentiment_labels",
+    "unknown_token_top_k", "sentiment_shift_drivers", "lexicon_coverage", "sentiment_score", "sentiment_udf_column", "sentiment_labels",
     "channel_hourly_sentiment", "hourly_volume", "sentiment_moving_average", "channel_hour_extremes",
     "channel_sentiment_trend", "scorer_label_agreement", "lexicon_calibration",
 ]

@@ -84,7 +84,7 @@ def _run_to_end(query) -> None:
 
 AVAILABLE_NOW = {"availableNow": True}
 # A replay touches many hours at once, so its rows are routed by hour.
-REPLAY_WRITERS = 4
+REPLAY_WRITERS = 2
 
 
 # --------------------------------------------------------------------------

@@ -62,12 +62,15 @@ def compact_hours(spark: SparkSession, root: str, target_bytes: int = TARGET_FIL
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         raise ValueError(f"{root} belongs to a streaming sink")
     wanted = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1))
-    hours = hour_sizes(spark, root).where(F.col("files") > wanted).select(*tables.HOUR_KEYS).collect()  # the calendar bounds them
+    hours = hour_sizes(spark, root).where(F.col("files") > wanted).select(*tables.HOUR_KEYS, wanted.alias("wanted")).collect()  # the calendar bounds them
     if hours:
         new, old = tables.beside(root, "compacted"), tables.beside(root, "replaced")
-        loose = broadcast_if_small(spark.createDataFrame(hours, "dt date, hr int"))
-        rows = tables.parquet_scan(spark, root).join(loose, list(tables.HOUR_KEYS), "left_semi")
-        tables.parquet_write(rows.hint("rebalance", *tables.HOUR_KEYS), new, partition_by=tables.HOUR_KEYS)
+        loose = broadcast_if_small(spark.createDataFrame(hours, "dt date, hr int, _wanted long"))
+        table = tables.parquet_scan(spark, root)
+        # An hour's rows go to as many tasks as it is to have files.
+        share = F.pmod(F.xxhash64(*[c for c in table.columns if c not in tables.HOUR_KEYS]), F.col("_wanted"))
+        rows = table.join(loose, list(tables.HOUR_KEYS)).repartition(*tables.HOUR_KEYS, share)
+        tables.parquet_write(rows.drop("_wanted"), new, partition_by=tables.HOUR_KEYS)
         for hour in hours:
             folder = f"dt={hour.dt}/hr={hour.hr}"
             tables.swap(spark, f"{new}/{folder}", f"{root}/{folder}", f"{old}/{folder}")

@@ -398,7 +398,7 @@ def approx_channel_cardinality(spark, data_dir):
 
 
 def approx_heavy_tokens(spark, data_dir):
-    """Tokens used in at least 0.1% of all token uses, with counts."""
+    """Tokens used in about 0.1% of all token uses or more, with estimated counts."""
     return tokens.approx_heavy_tokens(raw(spark, data_dir))
 
 

@@ -23,9 +23,8 @@ to [-1, 1]:
    32-bit float; a text without lexicon tokens scores 0.
 
 Two implementations share these rules: :func:`score_texts` is a JVM-only plan
-(token arrays annotated with their neighbours' roles, exploded, joined to the
-broadcast lexicon, summed back per text; :func:`score_texts_windowed` takes
-the neighbours with ``lag`` instead when the modifier list is large) and
+(tokens joined to the lists, their neighbours' roles taken with ``lag``, summed
+back per text) and
 :class:`RuleScorer` is plain Python for Arrow-batched UDFs and streams.
 """
 
@@ -66,9 +65,6 @@ class ScoringRules:
 
 DEFAULT_RULES = ScoringRules()
 
-# A lookup table above this many rows is not broadcast by hint.
-MAX_BROADCAST_LOOKUP_ROWS = 1_000_000
-
 
 # --------------------------------------------------------------------------
 # Lookup table
@@ -104,14 +100,6 @@ def collect_lookup(lookup: DataFrame):
     return valences, roles
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most
-    ``max_rows + 1`` of them)."""
-    from murmur.operators.sizing import is_small as checked
-
-    return checked(df, max_rows)
-
-
 # --------------------------------------------------------------------------
 # Python scorer
 # --------------------------------------------------------------------------
@@ -210,152 +198,45 @@ def final_score(raw_sum: Column, text: Column, r: ScoringRules = DEFAULT_RULES)
     return F.round(s / F.sqrt(s * s + F.lit(r.alpha)), 4)
 
 
-# A modifier list up to this size is inlined as a map literal in the plan.
-MAX_INLINE_MODIFIERS = 1_000
-
-
 def _adjust(v: Column, role: Column, w: float, r: ScoringRules) -> Column:
     shift = F.when(role == BOOSTER, F.lit(r.booster * w)).when(role == DAMPENER, F.lit(-r.booster * w))
     return F.when(role == NEGATOR, v * F.lit(r.negation)).otherwise(v + F.signum(v) * F.coalesce(shift, F.lit(0.0)))
 
 
-def score_texts(
-    texts: DataFrame,
-    lookup: DataFrame,
-    rules: ScoringRules = DEFAULT_RULES,
-    text_col: str = "message",
-    broadcast_lookup: bool | None = None,
-) -> DataFrame:
+def score_texts(texts: DataFrame, lookup: DataFrame, rules: ScoringRules = DEFAULT_RULES, text_col: str = "message") -> DataFrame:
     """Score each distinct non-null text of ``texts[text_col]``.
 
     Returns ``(text_col, sentiment_score FLOAT)``, one row per distinct text.
 
-    When the modifier list is small (it usually has a few dozen words), each
-    text's token array is annotated with the roles of the three preceding
-    tokens from an inlined map, exploded, joined to the broadcast lexicon and
-    summed back per text: no window, no sort, and no shuffle besides the
-    distinct, since the token rows keep the distinct's partitioning by text.
-    A larger modifier list uses :func:`score_texts_windowed`.
+    Tokens are joined to the lookup table, and a window over each text gives the
+    roles of the tokens before. While the lookup table is small enough for Spark
+    to broadcast, the only shuffle is the distinct: token rows stay partitioned
+    by text through the join, the window and the regrouping.
     """
-    mods = lookup.where(F.col("role").isNotNull()).select("token", "role")
-    role_rows = mods.limit(MAX_INLINE_MODIFIERS + 1).collect()
-    if len(role_rows) > MAX_INLINE_MODIFIERS:
-        return score_texts_windowed(texts, lookup, rules, text_col, broadcast_lookup)
     r = rules
     distinct = texts.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    if role_rows:
-        role_map = F.create_map(*[x for row in role_rows for x in (F.lit(row["token"]), F.lit(row["role"]))])
-    else:
-        role_map = F.create_map().cast("map<string,string>")
-    toks = distinct.select(
-        "_text",
-        F.transform(
-            tx.tokens(F.col("_text")), lambda t: F.struct(F.lower(t).alias("low"), tx.is_all_caps(t).alias("caps"))
-        ).alias("_t"),
-    )
-    toks = toks.select("_text", "_t", F.transform("_t", lambda x: F.try_element_at(role_map, x["low"])).alias("_roles"))
-    annotated = toks.select(
-        "_text",
-        F.exists("_t", lambda x: ~x["caps"]).alias("_mixed"),
-        F.when(F.array_position("_roles", CONTRAST) > 0, F.array_position("_roles", CONTRAST) - 1).alias("_contrast_at"),
-        F.posexplode_outer(
-            F.transform(
-                "_t",
-                lambda x, i: F.struct(
-                    x["low"].alias("low"),
-                    x["caps"].alias("caps"),
-                    *[F.get(F.col("_roles"), i - k).alias(f"r{k}") for k in range(1, len(r.window_weights) + 1)],
-                ),
-            )
-        ).alias("_pos", "_x"),
-    )
-    if broadcast_lookup is None:
-        broadcast_lookup = is_small(lookup, MAX_BROADCAST_LOOKUP_ROWS)
-    lex = lookup.where(F.col("valence").isNotNull()).select(F.col("token").alias("_low"), "valence")
-    if broadcast_lookup:
-        lex = F.broadcast(lex)
-    joined = annotated.withColumn("_low", F.col("_x.low")).join(lex, "_low", "left")
-    v = F.col("valence") + F.when(F.col("_x.caps") & F.col("_mixed"), F.signum("valence") * F.lit(r.caps_boost)).otherwise(
-        F.lit(0.0)
-    )
-    for k, w in enumerate(r.window_weights, start=1):
-        v = _adjust(v, F.col(f"_x.r{k}"), w, r)
-    at = F.col("_contrast_at")
-    factor = (
-        F.when(at.isNull(), F.lit(1.0))
-        .when(F.col("_pos") < at, F.lit(r.before_contrast))
-        .when(F.col("_pos") > at, F.lit(r.after_contrast))
-        .otherwise(F.lit(1.0))
-    )
-    summed = joined.groupBy("_text").agg(F.sum(v * factor).alias("_sum"), F.count("valence").alias("_found"))
-    score = F.when(F.col("_found") == 0, F.lit(0.0)).otherwise(final_score(F.col("_sum"), F.col("_text"), r))
-    return summed.select(F.col("_text").alias(text_col), score.cast("float").alias("sentiment_score"))
-
-
-def score_texts_windowed(
-    texts: DataFrame,
-    lookup: DataFrame,
-    rules: ScoringRules = DEFAULT_RULES,
-    text_col: str = "message",
-    broadcast_lookup: bool | None = None,
-) -> DataFrame:
-    """Score each distinct non-null text with roles joined per token and the
-    preceding tokens' roles taken with ``lag``; for modifier lists of any size.
-
-    The only shuffle is the distinct: the token rows stay partitioned by text
-    through the broadcast join, the ``lag`` window and the regrouping.
-    """
-    r = rules
-    msg = F.col(text_col)
-    distinct = texts.select(msg.alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    toks = distinct.select(
-        "_text", F.posexplode_outer(tx.tokens(F.col("_text"))).alias("_pos", "_tok")
-    ).select(
-        "_text",
-        "_pos",
-        F.lower("_tok").alias("_low"),
-        tx.is_all_caps(F.col("_tok")).alias("_caps"),
-    )
-    if broadcast_lookup is None:
-        broadcast_lookup = is_small(lookup, MAX_BROADCAST_LOOKUP_ROWS)
-    lk = lookup.select(F.col("token").alias("_low"), "valence", "role")
-    if broadcast_lookup:
-        lk = F.broadcast(lk)
-    joined = toks.join(lk, "_low", "left")
+    toks = distinct.select("_text", F.posexplode_outer(tx.tokens(F.col("_text"))).alias("_pos", "_tok"))
+    toks = toks.select("_text", "_pos", F.lower("_tok").alias("_low"), tx.is_all_caps(F.col("_tok")).alias("_caps"))
+    joined = toks.join(lookup.select(F.col("token").alias("_low"), "valence", "role"), "_low", "left")
 
     by_text = Window.partitionBy("_text")
     ordered = by_text.orderBy("_pos")
-    ctx = joined.select(
+    back = range(1, len(r.window_weights) + 1)
+    around = joined.select(
         "_text",
         "_pos",
         "_caps",
         "valence",
-        F.max((~F.col("_caps")).cast("int")).over(by_text).alias("_mixed"),
+        F.max(~F.col("_caps")).over(by_text).alias("_mixed"),
         F.min(F.when(F.col("role") == CONTRAST, F.col("_pos"))).over(by_text).alias("_contrast_at"),
-        *[F.lag("role", k).over(ordered).alias(f"_r{k}") for k in range(1, len(r.window_weights) + 1)],
+        *[F.lag("role", k).over(ordered).alias(f"_r{k}") for k in back],
     )
-
-    v = F.col("valence") + F.when(
-        F.col("_caps") & (F.col("_mixed") == 1), F.signum("valence") * F.lit(r.caps_boost)
-    ).otherwise(F.lit(0.0))
-    steps = ctx.select("_text", "_pos", "_contrast_at", v.alias("_v"), *[f"_r{k}" for k in range(1, 4)])
-    for k, w in enumerate(r.window_weights, start=1):
-        role = F.col(f"_r{k}")
-        cur = F.col("_v")
-        shift = F.when(role == BOOSTER, F.lit(r.booster * w)).when(role == DAMPENER, F.lit(-r.booster * w))
-        nxt = F.when(role == NEGATOR, cur * F.lit(r.negation)).otherwise(
-            cur + F.signum(cur) * F.coalesce(shift, F.lit(0.0))
-        )
-        steps = steps.withColumn("_v", nxt)
+    in_capitals = F.when(F.col("_caps") & F.col("_mixed"), F.signum("valence") * F.lit(r.caps_boost)).otherwise(F.lit(0.0))
+    adjusted = around.withColumn("_v", F.col("valence") + in_capitals)
+    for k, w in zip(back, r.window_weights):
+        adjusted = adjusted.withColumn("_v", _adjust(F.col("_v"), F.col(f"_r{k}"), w, r))
     at = F.col("_contrast_at")
-    factor = (
-        F.when(at.isNull(), F.lit(1.0))
-        .when(F.col("_pos") < at, F.lit(r.before_contrast))
-        .when(F.col("_pos") > at, F.lit(r.after_contrast))
-        .otherwise(F.lit(1.0))
-    )
-    summed = steps.groupBy("_text").agg(
-        F.sum(F.col("_v") * factor).alias("_sum"), F.count("_v").alias("_found")
-    )
+    factor = F.when(F.col("_pos") < at, F.lit(r.before_contrast)).when(F.col("_pos") > at, F.lit(r.after_contrast)).otherwise(F.lit(1.0))
+    summed = adjusted.groupBy("_text").agg(F.sum(F.col("_v") * factor).alias("_sum"), F.count("_v").alias("_found"))
     score = F.when(F.col("_found") == 0, F.lit(0.0)).otherwise(final_score(F.col("_sum"), F.col("_text"), r))
     return summed.select(F.col("_text").alias(text_col), score.cast("float").alias("sentiment_score"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from murmur.functions import text as tx
 from murmur.functions import timebuckets as tb
 from murmur.operators.records import normalize_channel, watched_channels
-from murmur.operators.sizing import broadcast_if_small
 
 
 def _count_if(cond) -> F.Column:
@@ -126,7 +125,7 @@ def watchlist_coverage(watchlist: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("channel")
         .agg(F.count(F.lit(1)).alias("entries"))
     )
-    watched = broadcast_if_small(watched_channels(watchlist))
+    watched = watched_channels(watchlist)
     activity = (
         raw.join(watched, "channel", "left_semi")
         .groupBy("channel")

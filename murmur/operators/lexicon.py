@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.functions.sentiment import MODIFIER_ROLES
-from murmur.operators.sizing import broadcast_if_small
-from murmur.session import checkpoint_root
+from murmur.session import checkpoint_root, materialise
 
 
 def lexicon_validation(
@@ -91,38 +90,23 @@ def lexicon_propagation(
     values (0 without neighbours). Returns ``token, value, degree`` for the
     unknown tokens.
 
-    Edges come from the distinct node tokens of each row, so their number per
-    row is bounded by the message length. The edge table is checkpointed
-    once and the values every ``checkpoint_every`` rounds, keeping lineage
-    short under lost executors.
+    Equal messages are taken once, with their number, and rare tokens go before
+    tokens are paired. Pairs are formed only inside a message, so its length
+    bounds them. The edge table is checkpointed once and the values every
+    ``checkpoint_every`` rounds, keeping lineage short under lost executors.
     """
     checkpoint_root(raw.sparkSession)
-    row_toks = raw.where(F.col("message").isNotNull()).select(
-        F.filter(tx.lower_tokens(F.col("message")), lambda t: F.regexp_like(t, F.lit(r"\p{L}"))).alias("toks")
-    )
-    uses = row_toks.select(F.explode("toks").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
-    nodes = uses.where(F.col("uses") >= min_uses).select("token")
+    with_letter = F.filter(tx.lower_tokens(F.col("message")), lambda t: F.regexp_like(t, F.lit(r"\p{L}")))
+    texts = raw.where(F.col("message").isNotNull()).groupBy("message").agg(F.count(F.lit(1)).alias("n"))
+    texts = materialise(texts.select(F.monotonically_increasing_id().alias("text"), "n", with_letter.alias("tokens")), "texts")
+    uses = texts.select("n", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("n").alias("uses"))
+    nodes = materialise(uses.where(F.col("uses") >= min_uses).select("token"), "frequent-tokens")
 
-    # Pairs of distinct tokens are generated inside each row's array, so no
-    # row id is needed; each unordered pair appears once per row.
-    pairs = row_toks.select(F.array_distinct("toks").alias("d")).select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "d",
-                    lambda a, i: F.transform(F.slice("d", i + 2, F.lit(1 << 20)), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-                )
-            )
-        ).alias("p")
-    )
-    node_set = broadcast_if_small(nodes)
-    edges = (
-        pairs.select(F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b"))
-        .join(node_set.withColumnRenamed("token", "a"), "a", "left_semi")
-        .join(node_set.withColumnRenamed("token", "b"), "b", "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+    frequent = texts.select("text", "n", F.explode(F.array_distinct("tokens")).alias("token")).join(nodes, "token", "left_semi")
+    together = frequent.groupBy("text", "n").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    pairs = together.select("n", "tokens", F.posexplode("tokens").alias("i", "a"))
+    pairs = pairs.select("n", "a", F.explode(F.slice("tokens", F.col("i") + 2, F.size("tokens"))).alias("b"))
+    edges = pairs.groupBy("a", "b").agg(F.sum("n").alias("w"))
     directed = edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), "w")
     )

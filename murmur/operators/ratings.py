@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.operators.scoring import LABELS, label_column
-from murmur.operators.sizing import broadcast_if_small
 
 KEY = ["channel", "message"]
 
@@ -110,7 +109,7 @@ def lexicon_calibration(rated: DataFrame, lexicon: DataFrame, min_messages: int
     msgs = majority_rated(rated).select(
         "majority", F.explode(F.array_distinct(tx.lower_tokens(F.col("message")))).alias("token")
     )
-    lex = broadcast_if_small(lexicon.select(F.lower("token").alias("token"), F.col("valence").alias("old_valence")))
+    lex = lexicon.select(F.lower("token").alias("token"), F.col("valence").alias("old_valence"))
     per_token = msgs.join(lex, "token").groupBy("token", "old_valence").agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.sum((F.col("majority") == lab).cast("int")).cast("long").alias(a) for lab, a in zip(LABELS, ["pos", "neu", "neg"])],

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from murmur.functions import payload as pl
 from murmur.functions import timebuckets as tb
-from murmur.operators.sizing import broadcast_if_small
-
-# A watchlist above this many distinct entries is joined without broadcast.
-MAX_BROADCAST_WATCHLIST = 1_000_000
 
 
 def normalize_channel(col):
@@ -38,7 +34,7 @@ def watched_channels(watchlist: DataFrame, col: str = "channel") -> DataFrame:
 def channel_filter(messages: DataFrame, watchlist: DataFrame, channel_col: str = "channel") -> DataFrame:
     """Rows of ``messages`` whose channel matches a watchlist entry, unchanged
     and as often as they occur. Null channels never match."""
-    watched = broadcast_if_small(watched_channels(watchlist).withColumnRenamed("channel", "_watched"), MAX_BROADCAST_WATCHLIST)
+    watched = watched_channels(watchlist).withColumnRenamed("channel", "_watched")
     key = normalize_channel(F.col(channel_col))
     return messages.join(watched, key == F.col("_watched"), "left_semi")
 

@@ -10,12 +10,14 @@ in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions import text as tx
 from murmur.functions import timebuckets as tb
-from murmur.operators.sizing import broadcast_if_small
+from murmur.operators.components import component_roots
 
 
 def token_uses(raw: DataFrame, tokens_col=None) -> DataFrame:
@@ -86,7 +88,7 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -
     Each distinct text is tokenised and looked up in the broadcast vocabulary
     and summed back without a further shuffle, since its rows stay in the
     partition of their ``(channel, message)`` key."""
-    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers))
+    vocab = _vocabulary(lexicon, modifiers)
     texts = (
         raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
         .groupBy("channel", "message")
@@ -114,7 +116,7 @@ def lexicon_coverage(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -
 def unknown_token_top_k(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most used tokens that are neither lexicon nor modifier tokens,
     contain a letter and do not start with '@' or '!' (ties by token)."""
-    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers).select("token"))
+    vocab = _vocabulary(lexicon, modifiers).select("token")
     uses = token_uses(raw).where(
         F.regexp_like(F.col("token"), F.lit(r"\p{L}")) & ~F.col("token").startswith("@") & ~F.col("token").startswith("!")
     ).join(vocab, "token", "left_anti")
@@ -125,14 +127,17 @@ def unknown_token_top_k(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame
 
 
 def approx_heavy_tokens(raw: DataFrame, report_share: float = 0.001) -> DataFrame:
-    """Tokens used at least ``report_share`` of all token uses, with their
-    counts. Counts come from a combinable per-token sum (map-side partial
-    aggregation, spilling when needed), so memory per task stays bounded and
-    the reported counts are exact."""
-    toks = raw.where(F.col("message").isNotNull()).select(F.explode(tx.lower_tokens(F.col("message"))).alias("token"))
-    counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
-    total = toks.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_count") >= total * F.lit(report_share))
+    """Tokens used in about ``report_share`` of all token uses or more, with
+    estimated counts.
+
+    Each task keeps a frequent-items sketch of bounded size, and the sketches are
+    merged. With ``20 / report_share`` tokens tracked, a count is off by less than
+    a fifth of ``report_share`` of all uses."""
+    tokens = raw.where(F.col("message").isNotNull()).select(F.explode(tx.lower_tokens(F.col("message"))).alias("token"))
+    most, tracked = math.ceil(2 / report_share), math.ceil(20 / report_share)
+    found = tokens.agg(F.count(F.lit(1)).alias("uses"), F.expr(f"approx_top_k(token, {most}, {tracked})").alias("top"))
+    counts = found.select("uses", F.inline("top").alias("token", "est_count"))
+    return counts.where(F.col("est_count") >= F.col("uses") * report_share).select("token", "est_count")
 
 
 def copypasta_detection(raw: DataFrame, min_chars: int = 40, min_rows: int = 10, min_channels: int = 3) -> DataFrame:
@@ -157,44 +162,23 @@ def copypasta_detection(raw: DataFrame, min_chars: int = 40, min_rows: int = 10,
 
 
 def copypasta_communities(raw: DataFrame, min_chars: int = 40) -> DataFrame:
-    """Communities of channels joined through shared copypasta: connected
-    components of the graph between channels and the long texts (trimmed, at
-    least ``min_chars`` code points) they pasted, restricted to texts pasted
-    in two or more channels. One row per such channel: ``component`` is the
-    smallest channel name in its community, ``size`` the number of channels.
-
-    Components come from min-label propagation on the channel-text edges:
-    each round a text takes the smallest label of its channels and a channel
-    the smallest label of its texts. Both steps are grouped aggregations with
-    partial aggregation, so a text pasted everywhere or a very busy channel
-    never needs its pairs listed. Each round's labels are checkpointed (one
-    row per channel), which also keeps lineage short; the loop ends when no
-    label changes, after at most as many rounds as the longest path."""
-    from murmur.session import checkpoint_root
-
-    checkpoint_root(raw.sparkSession)
+    """Communities of channels joined through shared copypasta: two channels
+    belong together if both pasted the same long text (trimmed, at least
+    ``min_chars`` code points). One row per channel that shares a text with
+    another: ``component`` is the smallest channel name in its community,
+    ``size`` the number of channels.
+
+    Each text links its channels to the smallest of them, so a text pasted
+    everywhere gives one link per channel and no pairs are listed."""
     rows = raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull()).select(
         "channel", tx.trim_white_space(F.col("message")).alias("text")
     ).where(F.char_length("text") >= min_chars)
-    pairs = rows.distinct()
-    shared = pairs.groupBy("text").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2).select("text")
-    edges = pairs.join(shared, "text", "left_semi").checkpoint()
-    labels = edges.select("channel").distinct().withColumn("label", F.col("channel"))
-    while True:
-        text_label = edges.join(labels, "channel").groupBy("text").agg(F.min("label").alias("tl"))
-        offered = edges.join(text_label, "text").groupBy("channel").agg(F.min("tl").alias("offer"))
-        nxt = labels.join(offered, "channel", "left").select(
-            "channel",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
-        )
-        nxt = nxt.checkpoint()
-        moved = nxt.where("_moved").limit(1).count()
-        labels = nxt.drop("_moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("channel", F.col("label").alias("component"), "size")
+    pasted = rows.distinct()
+    first = pasted.groupBy("text").agg(F.min("channel").alias("first"), F.max("channel").alias("last")).where("first <> last")
+    hung = component_roots(pasted.join(first, "text").select(F.col("first").alias("a"), F.col("channel").alias("b")))
+    members = hung.union(hung.select("root", "root").distinct())
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "root").select(F.col("node").alias("channel"), F.col("root").alias("component"), "size")
 
 
 def channel_lexicon_drift(raw: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
@@ -208,7 +192,7 @@ def channel_lexicon_drift(raw: DataFrame, lexicon: DataFrame, modifiers: DataFra
     tokenised once; the per-channel window runs over weekly aggregates."""
     from murmur.functions import timebuckets as tb
 
-    vocab = broadcast_if_small(_vocabulary(lexicon, modifiers))
+    vocab = _vocabulary(lexicon, modifiers)
     day = tb.utc_date(F.col("timestamp"))
     texts = (
         raw.where(F.col("channel").isNotNull() & F.col("message").isNotNull())
@@ -245,7 +229,7 @@ def sentiment_shift_drivers(raw: DataFrame, lexicon: DataFrame, k: int = 5, min_
     days = days.select("*", F.lead("day").over(w).alias("next_day"), F.lag("day").over(w).alias("previous_day"), F.lag("n").over(w).alias("previous_n"))
     valences = lexicon.groupBy(F.lower("token").alias("token")).agg(F.avg("valence").alias("valence"))
     uses = rows.select("channel", day.alias("day"), F.explode(tx.lower_tokens(F.col("message"))).alias("token"))
-    uses = uses.join(broadcast_if_small(valences), "token").groupBy("channel", "day", "token", "valence").agg(F.count(F.lit(1)).alias("n_uses"))
+    uses = uses.join(valences, "token").groupBy("channel", "day", "token", "valence").agg(F.count(F.lit(1)).alias("n_uses"))
     none = F.lit(0).cast("long")
     either = F.array(
         F.struct(F.col("day"), F.col("n_uses").alias("uses"), none.alias("previous_uses")),

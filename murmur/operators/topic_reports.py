@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from murmur.functions import payload as pl
 from murmur.functions import timebuckets as tb
 from murmur.operators import ordered
+from murmur.session import materialise
 from murmur.sources.topics import KEY_COLUMNS, distinct_records
 
 # Offsets per ordered chunk when scanning a partition in offset order.
@@ -81,9 +82,10 @@ def split_quarantine(envelopes: DataFrame, topic: str = "live_chat"):
     ``good`` holds the envelope rows whose payload is one JSON object (a null
     message included); ``bad`` holds ``partition, offset, timestamp, value,
     reason`` for null, non-UTF-8 and unparsable payloads. Every record lands
-    in exactly one of them.
+    in exactly one of them. The topic is read once: the classified records are
+    written down, and both parts are read from there.
     """
-    records = classify_payloads(distinct_records(envelopes.where(F.col("topic") == topic)))
+    records = materialise(classify_payloads(distinct_records(envelopes.where(F.col("topic") == topic))), "classified-records")
     is_bad = F.col("payload_class").isin(*QUARANTINE_REASONS)
     reason = F.create_map(*[x for k, v in QUARANTINE_REASONS.items() for x in (F.lit(k), F.lit(v))])[
         F.col("payload_class")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.functions import timebuckets as tb
-from murmur.operators.sizing import broadcast_if_small
 from murmur.sources import tables
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -65,7 +64,7 @@ def compact_hours(spark: SparkSession, root: str, target_bytes: int = TARGET_FIL
     hours = hour_sizes(spark, root).where(F.col("files") > wanted).select(*tables.HOUR_KEYS, wanted.alias("wanted")).collect()  # the calendar bounds them
     if hours:
         new, old = tables.beside(root, "compacted"), tables.beside(root, "replaced")
-        loose = broadcast_if_small(spark.createDataFrame(hours, "dt date, hr int, _wanted long"))
+        loose = F.broadcast(spark.createDataFrame(hours, "dt date, hr int, _wanted long"))
         table = tables.parquet_scan(spark, root)
         # An hour's rows go to as many tasks as it is to have files.
         share = F.pmod(F.xxhash64(*[c for c in table.columns if c not in tables.HOUR_KEYS]), F.col("_wanted"))

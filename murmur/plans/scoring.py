@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.operators.scoring import add_sentiment_column, preview
-from murmur.operators.sizing import broadcast_if_small
-from murmur.session import checkpoint_root
+from murmur.session import materialise
 from murmur.sources import tables
 
 OUTPUT_COLUMNS = ["channel", "message", "timestamp", "window", "sentiment_score"]
@@ -92,9 +91,7 @@ def incremental_scoring(
     A raw hour is rescored when the processed table lacks it or holds a
     different number of rows for it; those hours are replaced whole (dynamic
     partition overwrite). The set of stale hours, one row per hour, is
-    checkpointed before the write so the plan never reads the folder it
-    overwrites."""
-    checkpoint_root(spark)
+    written down first so the plan never reads the folder it overwrites."""
     raw = tables.parquet_scan(spark, raw_path)
     processed = tables.parquet_scan(spark, processed_path)
     keys = list(tables.HOUR_KEYS) if set(tables.HOUR_KEYS) <= set(raw.columns) else ["window"]
@@ -102,14 +99,8 @@ def incremental_scoring(
         raise ValueError(f"{processed_path} is not partitioned by {', '.join(keys)}")
     raw_counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_raw"))
     done_counts = processed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_done"))
-    stale = (
-        raw_counts.join(done_counts, keys, "left")
-        .where(F.col("_done").isNull() | (F.col("_done") != F.col("_raw")))
-        .select(*keys)
-        .checkpoint()
-    )
-    # One row per stale hour: bounded by the calendar, and checked.
-    todo = raw.join(broadcast_if_small(stale), keys, "left_semi")
+    stale = raw_counts.join(done_counts, keys, "left").where(F.col("_done").isNull() | (F.col("_done") != F.col("_raw")))
+    todo = raw.join(materialise(stale.select(*keys), "stale-hours"), keys, "left_semi")
     scored = score_table(todo, lexicon, modifiers, scorer).hint("rebalance", *keys)
     (
         scored.write.mode("overwrite")

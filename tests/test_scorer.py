@@ -58,17 +58,14 @@ def test_jvm_plan_and_udf_column_worked_examples(spark, fixture_lists):
             assert abs(distinct[r.message] - r.expected) <= 1e-4
 
 
-def test_three_implementations_agree_on_odd_texts(spark, fixture_lists):
+def test_implementations_agree_on_odd_texts(spark, fixture_lists):
     lex, mods = fixture_lists
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "message string")
     jvm = {r.message: r.sentiment_score for r in scoring.sentiment_score(df, lex, mods).collect()}
-    lookup = snt.lookup_table(lex, mods)
-    win = {r.message: r.sentiment_score for r in snt.score_texts_windowed(df, lookup).collect()}
     col = {r.message: r.sentiment_score for r in scoring.add_sentiment_column(df, lex, mods).collect()}
     py = _rule_scorer()
     for t in ODD_TEXTS:
         assert abs(jvm[t] - col[t]) <= 1e-6, t
-        assert jvm[t] == win[t], t
         assert abs(py(t) - jvm[t]) <= 1e-4, t
 
 

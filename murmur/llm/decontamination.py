@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import id_and_text, map_batches, materialise, slices
+from murmur.llm.frames import id_and_text, map_batches, slices
 from murmur.llm.word_hashes import word_hashes
+from murmur.session import materialise
 
 SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 SPAN = 8

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operations: inputs, scratch tables, Arrow batches."""
+"""Helpers shared by the corpus operations: inputs and Arrow batches."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import scratch_path, ship_package
+from murmur.session import ship_package
 
 # A place where every tokenizer here starts a new piece: one space between
 # characters that are not white space.
@@ -23,16 +23,6 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def materialise(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared scratch folder and read it back.
-
-    This cuts the lineage at a place that survives lost executors, computes
-    ``df`` once for several readers, and tells the optimizer its true size."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
     """``mapInArrow`` with this package available on the workers."""
     ship_package(df.sparkSession)

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import materialise, words
+from murmur.llm.frames import words
+from murmur.session import materialise
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import id_and_text, map_batches, materialise, slices
+from murmur.llm.frames import id_and_text, map_batches, slices
 from murmur.llm.word_hashes import words_and_tails
+from murmur.session import materialise
 
 SLOTS = 1 << 14  # words and endings are each hashed to so many features
 MOST_WORDS = 50

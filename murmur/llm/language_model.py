@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import id_and_text, map_batches, materialise, slices
+from murmur.llm.frames import id_and_text, map_batches, slices
 from murmur.llm.word_hashes import words_and_tails
+from murmur.session import materialise
 
 GROUPS = 16
 CLASSES = GROUPS * GROUPS

@@ -28,7 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import map_batches, materialise, slices
+from murmur.llm.frames import map_batches, slices
+from murmur.session import materialise
 
 LENGTH = 100
 _NO_ID = -(1 << 63)

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.components import component_roots
-from murmur.llm.frames import id_and_text, map_batches, materialise, slices
+from murmur.llm.frames import id_and_text, map_batches, slices
+from murmur.operators.components import component_roots
+from murmur.session import materialise
 
 MAX_BITS = 3
 SHINGLE = 3

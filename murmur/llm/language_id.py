@@ -13,6 +13,7 @@ pages themselves, by the language that their words speak for. Neighbouring words
 aren't independent, so a long text counts as ``MOST_WORDS`` words.
 
 A page without words, or with null or broken fields, is judged by what is left.
+If no text has a known language, all pages are "und" (undetermined).
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def learn_words(labelled: DataFrame, text_col: str = "text", language_col: str =
 
     source = id_and_text(labelled, language_col, text_col).where("doc_id is not null")
     counted = map_batches(source, run, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
-    languages = sorted(set(counted["lang"].to_pylist()))
+    languages = sorted(set(counted["lang"].to_pylist())) or ["und"]
     counts = np.full((2 * SLOTS, len(languages)), 0.5)
     at = pa.compute.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[counted["feature"].to_numpy(), at] += counted["n"].to_numpy()
@@ -88,8 +89,6 @@ def identify(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url
     """Per row of ``pages``: page_id, lang, its probability, n_words, the
     language by words alone (text_lang) and the declared one."""
     languages, known = learn_words(labelled)
-    if not languages:
-        raise ValueError("no text with a known language")
     html, url = F.coalesce(F.col(html_col), F.lit("")), F.lower(F.coalesce(F.col(url_col), F.lit("")))
     host = F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
     parts = pages.select(

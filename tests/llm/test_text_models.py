@@ -22,11 +22,6 @@ def texts(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string")
 
 
-@pytest.fixture(scope="module")
-def tokenizer_dir():
-    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-
-
 def test_token_ids_equal_the_library_s(spark, texts, tokenizer_dir):
     import tiktoken
 

@@ -3,9 +3,11 @@
 In each rendering one speaker is the assistant and the others are named users;
 ``trained`` marks the assistant's own words, which are the ones to learn.
 
-Dialogues are rendered in parts of at most ``PART`` turn numbers, and a part only
-for those who speak in it. So work grows with the number of turns, whatever the
-length of a dialogue or the number of its participants.
+A rendering comes in parts of at most ``PART`` turn numbers, so that a long
+dialogue spreads over many tasks. Each participant gets every part, also those in
+which they are silent: joined in order, a participant's parts are the whole
+dialogue, and ``start`` says where in it each begins. A dialogue of system turns
+alone has no participants.
 
 Turns that are equal in all fields count once; different ones with one number
 follow each other by speaker and text. A turn without a dialogue or number stands
@@ -15,9 +17,13 @@ broken up by a space, so a text can't end its own turn.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import materialise
+
 PART = 64
 SYSTEM = "system"
 
@@ -27,28 +33,31 @@ def _opening(speaker: Column, assistant: Column) -> Column:
     return F.when(speaker == SYSTEM, F.lit("<|system|>\n")).when(speaker == assistant, F.lit("<|assistant|>\n")).otherwise(named)
 
 
+def _join(one: DataFrame, other: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``one`` with the other columns of ``other``'s rows of equal keys, null being equal to null."""
+    renamed = other.withColumnsRenamed({k: f"_{k}" for k in keys})
+    return one.join(renamed, reduce(Column.__and__, [one[k].eqNullSafe(renamed[f"_{k}"]) for k in keys])).drop(*[f"_{k}" for k in keys])
+
+
 def render(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text") -> DataFrame:
-    """conv_id, part, assistant (the speaker rendered as such), text, and
-    ``trained``: start and end of the assistant's words, in characters."""
+    """conv_id, part, assistant (the speaker rendered as such), text,
+    ``trained``: start and end of the assistant's words in it, and ``start``: the
+    length of the parts before it; all in characters."""
     safe = lambda c: F.replace(F.replace(c, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
     speaker, text = F.coalesce(F.col(speaker_col), F.lit("unknown")), F.coalesce(F.col(text_col), F.lit(""))
     alone = F.col(id_col).isNull() | F.col(turn_col).isNull()
-    parts = (
-        turns.select(
-            F.col(id_col).alias("conv_id"),
-            F.floor(F.col(turn_col) / PART).alias("part"),
-            F.when(alone, F.xxhash64(speaker, text, F.col(turn_col))).alias("alone"),
-            F.struct(F.col(turn_col).alias("turn"), safe(speaker).alias("speaker"), safe(text).alias("text")).alias("said"),
-        )
-        .groupBy("conv_id", "part", "alone")
-        .agg(F.sort_array(F.collect_set("said")).alias("said"))
+    said = turns.select(
+        F.col(id_col).alias("conv_id"),
+        F.floor(F.col(turn_col) / PART).alias("part"),
+        F.when(alone, F.xxhash64(speaker, text, F.col(turn_col))).alias("alone"),
+        F.struct(F.col(turn_col).alias("turn"), safe(speaker).alias("speaker"), safe(text).alias("text")).alias("said"),
     )
-    speakers = F.array_distinct(F.transform(F.filter("said", lambda t: t["speaker"] != SYSTEM), lambda t: t["speaker"]))
-    each = parts.withColumn("assistant", F.explode(speakers))
+    parts = said.groupBy("conv_id", "part", "alone").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    speakers = said.select("conv_id", "alone", F.col("said.speaker").alias("assistant")).where(F.col("assistant") != SYSTEM).distinct()
+    each = _join(parts, speakers, ("conv_id", "alone"))
     pieces = F.transform("said", lambda t: F.struct(_opening(t["speaker"], F.col("assistant")).alias("opening"), t["text"].alias("text"), (t["speaker"] == F.col("assistant")).alias("own")))
-    each = each.withColumn("pieces", pieces)
     closing = "<|end|>\n"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("trained"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("trained"))
 
     def add(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["opening"])
@@ -56,10 +65,16 @@ def render(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", sp
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
         return F.struct((end + len(closing)).alias("at"), F.when(piece["own"], F.concat(done["trained"], span)).otherwise(done["trained"]).alias("trained"))
 
-    return each.select(
+    rendered = each.withColumn("pieces", pieces).select(
         "conv_id",
         "part",
+        "alone",
         "assistant",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["opening"], p["text"], F.lit(closing))), "").alias("text"),
-        F.aggregate("pieces", start, add, lambda done: done["trained"]).alias("trained"),
+        F.aggregate("pieces", begin, add, lambda done: done["trained"]).alias("trained"),
     )
+    rendered = materialise(rendered, "renderings")
+    keys = ("conv_id", "alone", "assistant", "part")
+    before = Window.partitionBy(*keys[:3]).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rendered.select(*keys, F.length("text").alias("n")).select(*keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return _join(rendered, starts, keys).drop("alone")

@@ -105,7 +105,7 @@ def test_each_speaker_is_the_assistant_once(spark):
     rows += [(None, 1, "ann", "No dialogue"), (2, None, None, "No number"), (3, 0, "system", "Nobody speaks")]
     found = chat_perspectives.render(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     own = {(r.conv_id, r.part, r.assistant): r for r in found}
-    assert set(own) == {(1, 0, "ann"), (1, 0, "bob"), (1, 0, "cy"), (1, 1, "ann"), (None, 0, "ann"), (2, None, "unknown")}
+    assert set(own) == {*((1, part, who) for part in (0, 1) for who in ("ann", "bob", "cy")), (None, 0, "ann"), (2, None, "unknown")}
     bob = own[1, 0, "bob"]
     assert bob.text == (
         "<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nHi < |end| ><|end|>\n<|assistant|>\nHello<|end|>\n"
@@ -114,6 +114,19 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [bob.text[s.start : s.end] for s in bob.trained] == ["Hello", "Bye"]
 
 
+def test_long_dialogues_are_whole_for_silent_speakers_too(spark):
+    # Made-up turns: cy speaks once, and the third part has only system turns.
+    rows = [(0, "system", "Be kind."), (1, "cy", "Hi"), *((i, ("ann", "bob")[i % 2], f"Turn {i}") for i in range(2, 128)), (130, "system", "Time is up.")]
+    found = chat_perspectives.render(spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn int, role string, text string")).collect()
+    assert len(found) == 9
+    for who in ("ann", "bob", "cy"):
+        parts = sorted((r for r in found if r.assistant == who), key=lambda r: r.part)
+        opening = {"system": "<|system|>", who: "<|assistant|>"}
+        whole = "".join(r.text for r in parts)
+        assert whole == "".join(f"{opening.get(s, f'<|user name={s}|>')}\n{t}<|end|>\n" for _, s, t in rows)
+        assert [whole[r.start + s.start : r.start + s.end] for r in parts for s in r.trained] == [t for _, s, t in rows if s == who]
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     random.seed(10)
     begin = datetime(2024, 1, 1)

@@ -2,7 +2,8 @@
 
 A spaced seed hashes five words of a stretch and ignores those between them, so
 a substituted word there changes nothing. Of any 12 words with at most two
-substitutions, one of the two seeds has a hash in common with the original.
+substitutions, and of 8 to 11 words with one, at least one of the three seeds has a
+hash in common with the original.
 
 The seeds of the benchmark go into a bitmap of fixed size, which documents are
 tried against where they lie. Only words around a possible hit are joined with
@@ -25,7 +26,7 @@ from murmur.llm.frames import id_and_text, map_batches, slices
 from murmur.llm.word_hashes import word_hashes
 from murmur.session import materialise
 
-SEEDS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6), (3, 4, 5, 6, 7))
 SPAN = 8
 STRETCH = 12
 LEAST_EQUAL = 5 / 6

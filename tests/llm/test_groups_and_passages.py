@@ -1,6 +1,7 @@
 """Near-duplicate groups, repeated passages, leaks and quality rules against
 plain Python on small texts made up for these tests."""
 
+import itertools
 import random
 
 import numpy as np
@@ -169,3 +170,14 @@ def test_hosts_are_judged_by_their_shrunk_failure_rate(spark):
     again = host_rules.keep_good(docs)
     assert again.columns == docs.columns and {r.doc_id for r in again.collect()} == kept
     assert host_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_a_seed_survives_all_tolerated_substitutions():
+    for n in range(decontamination.SPAN, decontamination.STRETCH + 1):
+        item = np.arange(1, n + 1, dtype=np.uint64)
+        tolerated = n - int(np.ceil(decontamination.LEAST_EQUAL * n))
+        for places in itertools.combinations(range(n), tolerated):
+            changed = item.copy()
+            changed[list(places)] += np.uint64(1000)
+            seeds = range(len(decontamination.SEEDS))
+            assert any((decontamination.seed_hashes(item, i) == decontamination.seed_hashes(changed, i)).any() for i in seeds), (n, places)

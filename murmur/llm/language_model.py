@@ -1,17 +1,22 @@
-"""Score texts with a maximum-entropy language model over word classes.
+"""Score texts with a maximum-entropy language model, refined by the words before.
 
 A word's class comes from its last two letters: frequent endings have a class of
-their own, the others share some. The model predicts the next word's class from
-the classes of the two words before it (each alone, the farther one being a skip
-feature, and both as an n-gram) and the word by its share in the class. Classes
-form 16 groups of 16, and a class has two factors: its group, then its place in
-the group. Features are hashed to rows of a weight table of fixed size.
-
-Every training text is counted. The model sees a text only through its class
+their own, the others share some. A maximum-entropy model predicts the next word's
+class from the classes of the two words before it (each alone, the farther one
+being a skip feature, and both as an n-gram) and the word by its share in the
+class. Classes form 16 groups of 16, and a class has two factors: its group, then
+its place in the group. Its features are hashed to a weight table of fixed size.
+
+That is where words start from. What followed the actual words before, the skipped
+one, the near one and both together, then moves the probability, the more the
+oftener they were seen. These counts cover all training texts and grow with them.
+They are spread over buckets by feature: each slice of the texts asks every bucket
+once for the features it has, and gets their totals back.
+
+Every training text is counted. The class model sees a text only through its class
 trigrams, so equal ones are added up first, and each round of training sums the
-gradient over the distinct contexts in parallel. The driver keeps the weights,
-the endings (at most 65,537) and the words that make up more than one in
-2**20 training tokens each (so fewer than 2**20). All other words are joined.
+gradient over the distinct contexts in parallel. The driver keeps the class
+model's weights and the endings (at most 65,537).
 
 Words are runs of characters other than ASCII white space, A-Z as a-z; each text
 has one more token, its end. Null and empty texts have only that. Unknown words
@@ -21,6 +26,8 @@ null id are training texts.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +44,9 @@ SHARED = 32  # classes for rare endings
 ROW_BITS = 17
 ROUNDS = 8
 _END_WORD, _END_TAIL = 1, 1 << 16
-_FREQUENT = 1 << 20
+BUCKET = 1 << 19  # training tokens for each bucket of word features
+#: How many sightings of the skipped word, the near word and both weigh as much as what is known without them.
+TRUST = (3000.0, 300.0, 30.0)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,6 +166,70 @@ def class_of_endings(endings: np.ndarray, n: np.ndarray) -> np.ndarray:
     return classes
 
 
+def before(values: np.ndarray, begins: np.ndarray, first: np.ndarray | np.uint64) -> np.ndarray:
+    """The value of the token before each, ``first`` where a text begins."""
+    out = np.append(values[:1], values[:-1])
+    out[begins[:-1]] = first
+    return out
+
+
+def word_features(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hashes of what is counted at each token: the word, the word after the near
+    one, after the skipped one and after both, and the skipped one alone."""
+    near = before(words, begins, np.uint64(_END_WORD))
+    far = before(near, begins, np.uint64(_END_WORD))
+    odd = np.random.default_rng(11).integers(1, 1 << 63, (4, 3), dtype=np.uint64) | np.uint64(1)
+    found = np.stack([words, *(words * a + near * b + far * c for a, b, c in odd * np.array([[1, 1, 0], [1, 0, 1], [1, 1, 1], [0, 0, 1]], np.uint64))])
+    found[1:] ^= found[1:] >> np.uint64(32)
+    found[1:] *= np.uint64(0xFF51AFD7ED558CCD)
+    return found
+
+
+def in_buckets(features: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features' keys by bucket and size, their buckets, and where each
+    of ``features`` is among them. Words keep 63 bits of their hash, so that their
+    counts are exact; the others have 32 bits within their bucket."""
+    found, first, where = np.unique(features.ravel(), return_index=True, return_inverse=True)
+    bucket = ((found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
+    keys = np.where(first < features.shape[1], found | np.uint64(1 << 63), found >> np.uint64(32))
+    order = np.lexsort((keys, bucket))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return keys[order], bucket[order].astype(np.int64), place[where.ravel()].reshape(features.shape)
+
+
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """How many numbers, then all lowest bytes, the next ones and so on, compressed: of small numbers most bytes are zero."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def from_bytes(found: bytes) -> np.ndarray:
+    planes = pa.decompress(found[8:], decompressed_size=8 * int.from_bytes(found[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def total_counts(asked: pa.Table) -> pa.Table:
+    """For one bucket's questions (slice, bucket, keys, n), the sums of n by key."""
+    keys = [np.cumsum(from_bytes(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+    n = np.concatenate([from_bytes(v) for v in asked.column("n").to_pylist()])
+    _, where = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(where, n)[where]
+    parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"slice": asked.column("slice"), "bucket": asked.column("bucket"), "totals": pa.array(map(to_bytes, parts), pa.binary())})
+
+
+def refined(chance: np.ndarray, counts: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """``chance`` of each token moved by what followed the words before it, given
+    the counts of its :func:`word_features`."""
+    word, after_near, after_far, after_both, far = counts
+    texts = word[begins[1:] - 1]  # an end for each beginning
+    seen = far, before(word, begins, texts), before(after_near, begins, texts)
+    for trust, followed, context in zip(TRUST, (after_far, after_near, after_both), seen):
+        chance = (followed + trust * chance) / (context + trust)
+    return chance
+
+
 def _count_rows(found: np.ndarray, n: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"value": found, "n": n, **others})
 
@@ -180,13 +253,11 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds
             yield _count_rows(found.view(np.int64), n, tail=tails[first])
 
     counts = map_batches(training, count_words, "value long, n long, tail long").groupBy("value").agg(F.sum("n").alias("n"), F.min("tail").alias("tail"))
-    counts = materialise(counts, "word-counts")
     endings = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toArrow().to_pandas()
     total, distinct = int(endings["n"].sum()), int(endings["distinct"].sum())
     classes = class_of_endings(endings["tail"].to_numpy(np.int64), endings["n"].to_numpy(np.int64))
     in_class = np.bincount(classes[endings["tail"].to_numpy(np.int64)], endings["n"] + endings["distinct"], CLASSES) + 1
-    frequent = counts.where(F.col("n") * _FREQUENT > total).select("value", "n").toArrow().to_pandas().to_numpy(np.int64)
-    frequent = frequent[np.argsort(frequent[:, 0])]
+    buckets = total // BUCKET + 1
 
     def count_trigrams(batches):
         for batch in slices(batches):
@@ -197,50 +268,67 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds
     trigrams = map_batches(training, count_trigrams, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
     sent = packed(train(trigrams.select(F.shiftright("value", 8).alias("context"), (F.col("value") % CLASSES).alias("class"), "n")))
 
+    kind = own.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches):
+        for batch in slices(batches, most=2 << 20):
+            whole = [0, batch.num_rows]
+            lists = {f"{c}s": pa.ListArray.from_arrays(whole, batch.column(c)) for c in ("doc_id", "held_out", "text")}
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([uuid.uuid4().int >> 65]), **lists})
+
+    cuts = materialise(map_batches(own, cut, f"slice long, doc_ids array<{kind}>, held_outs array<boolean>, texts array<string>"), "slices")
+
+    def ask(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                words, _, begins = tokens(batch.column("texts").slice(i, 1).flatten())
+                keys, bucket, where = in_buckets(word_features(words, begins), buckets)
+                trains = np.repeat(~batch.column("held_outs").slice(i, 1).flatten().to_numpy(zero_copy_only=False), np.diff(begins))
+                n = np.bincount(where[:, trains].ravel(), minlength=len(keys))
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "slice": pa.array([batch.column("slice")[i].as_py()] * (len(edges) - 1), pa.int64()),
+                        "bucket": bucket[edges[:-1]],
+                        "keys": pa.array([to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(edges, edges[1:])], pa.binary()),
+                        "n": pa.array([to_bytes(n[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
+                    }
+                )
+
+    asked = map_batches(cuts.select("slice", "held_outs", "texts"), ask, "slice long, bucket long, keys binary, n binary")
+    told = asked.groupBy("bucket").applyInArrow(total_counts, "slice long, bucket long, totals binary")
+    told = told.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("told"))  # one slice's features
+
     def score_texts(batches):
         weights = unpacked(*sent)
-        words_known, log_counts = frequent[:, 0], np.log10(frequent[:, 1] + 1.0)
-        for batch in slices(batches):
-            words, tails, begins = tokens(batch.column("text"))
-            found, where = np.unique(words.view(np.int64), return_inverse=True)
-            at = np.minimum(np.searchsorted(words_known, found), max(len(words_known) - 1, 0))
-            known = words_known[at] == found if len(words_known) else np.zeros(len(found), bool)
-            own_count = np.where(known, log_counts[at], 0.0)[where] if len(words_known) else np.zeros(len(words))
-            is_class = classes[tails]
-            context, place = np.unique(contexts(is_class, begins), return_inverse=True)
-            chance = np.empty(len(words))
-            order = np.argsort(place, kind="stable")
-            edges = np.searchsorted(place[order], np.arange(0, len(context) + 2048, 2048))
-            for i, (a, b) in enumerate(zip(edges, edges[1:])):
-                scores = class_scores(weights, context[i * 2048 : (i + 1) * 2048])
-                chance[order[a:b]] = scores[place[order[a:b]] - i * 2048, is_class[order[a:b]]]
-            model = chance / np.log(10) - np.log10(in_class[is_class])
-            rare = ~known[where]
-            rare_begins = np.append(0, np.cumsum(rare))[begins].astype(np.int32)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "held_out": batch.column("held_out"),
-                    "n_tokens": np.diff(begins),
-                    "n_frequent": np.diff(begins) - np.diff(rare_begins),
-                    "of_counts": np.add.reduceat(own_count, begins[:-1]),
-                    "of_classes": np.add.reduceat(model, begins[:-1]),
-                    "rare": pa.ListArray.from_arrays(rare_begins, words[rare].view(np.int64)),
-                }
-            )
-
-    kind = own.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, of_counts double, of_classes double, rare array<long>"
-    scored = materialise(map_batches(own, score_texts, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("row", F.explode("rare").alias("value")).join(counts, "value")
-    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("of_rare"))
-    of_counts = F.col("of_counts") + F.coalesce("of_rare", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (of_counts - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (of_counts + F.col("of_classes")).alias("score"),
-    )
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ids, held, texts = (batch.column(c).slice(i, 1).flatten() for c in ("doc_ids", "held_outs", "texts"))
+                words, tails, begins = tokens(texts)
+                where = in_buckets(word_features(words, begins), buckets)[2]
+                totals = batch.column("told").slice(i, 1).flatten().field("totals").to_pylist()
+                counts = np.concatenate([from_bytes(t) for t in totals]).astype(np.float64)[where]
+                is_class = classes[tails]
+                context, place = np.unique(contexts(is_class, begins), return_inverse=True)
+                chance = np.empty(len(words))
+                order = np.argsort(place, kind="stable")
+                edges = np.searchsorted(place[order], np.arange(0, len(context) + 2048, 2048))
+                for j, (a, b) in enumerate(zip(edges, edges[1:])):
+                    scores = class_scores(weights, context[j * 2048 : (j + 1) * 2048])
+                    chance[order[a:b]] = scores[place[order[a:b]] - j * 2048, is_class[order[a:b]]]
+                chance = refined(np.exp(chance) * (counts[0] + 1) / in_class[is_class], counts, begins)
+                add_up = lambda values: np.add.reduceat(values, begins[:-1])
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": ids,
+                        "held_out": held,
+                        "n_tokens": np.diff(begins),
+                        "n_known": add_up((counts[0] > 0).astype(np.int64)),
+                        "train_tokens": np.full(len(ids), total),
+                        "base_score": add_up(np.log10((counts[0] + 1) / (total + distinct + 1))),
+                        "score": add_up(np.log10(chance)),
+                    }
+                )
+
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return map_batches(cuts.join(told, "slice"), score_texts, schema)

@@ -78,6 +78,16 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert language_model.score(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_language_model_tells_words_of_one_class_apart(spark):
+    # Made-up words: both first words end alike, and so do both second words.
+    pairs, swapped = ("aaing baren", "ccing doren"), ("aaing doren", "ccing baren")
+    rows = [(i, " ".join([pairs[i % 2]] * 20)) for i in range(400)]
+    unseen = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2][:4]
+    rows += zip(unseen, (*pairs, *swapped))
+    found = {r.doc_id: r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert min(found[i] for i in unseen[:2]) > max(found[i] for i in unseen[2:]) + 1
+
+
 def test_class_probabilities_add_up_to_one():
     import numpy as np
 

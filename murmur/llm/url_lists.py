@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from murmur.session import materialise
 
-DEEPEST_PATH = 8  # patterns have at most so many path segments
-
 
 def _month(time: Column) -> Column:
     return F.year(time) * 12 + F.month(time)
@@ -41,15 +39,14 @@ def intervals(events: DataFrame, until: Column) -> DataFrame:
     return active.withColumn("month", F.explode(months))
 
 
-def patterns(url: Column) -> Column:
-    """All patterns that cover ``url``: its host's domains and its paths."""
+def patterns(url: Column, deepest: int) -> Column:
+    """All patterns that cover ``url``: its host's domains and its paths of at most ``deepest`` segments."""
     rest = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]*)", 1)
     host = F.regexp_extract(rest, r"^[^/:]*", 0)
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
     segments = F.filter(F.split(F.regexp_replace(rest, r"^[^/]*", ""), "/"), lambda s: s != "")
-    deepest = F.least(F.size(segments), F.lit(DEEPEST_PATH))
-    paths = F.transform(F.sequence(F.lit(0), deepest), lambda n: F.concat_ws("/", host, F.slice(segments, 1, n)))
+    paths = F.transform(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(deepest))), lambda n: F.concat_ws("/", host, F.slice(segments, 1, n)))
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
 
 
@@ -59,8 +56,9 @@ def block(captures: DataFrame, events: DataFrame, id_col: str = "page_id", url_c
     own = captures.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at"))
     latest = own.agg(F.max("fetched_at").alias("latest")).first()["latest"]
     listed = materialise(intervals(events, F.lit(latest).cast("timestamp")), "listed")
+    deepest = listed.agg(F.max(F.size(F.split("pattern", "/")) - 1).alias("deepest")).first()["deepest"] or 0
     wanted = own.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
-    asked = wanted.select("url", "fetched_at", _month(F.col("fetched_at")).alias("month"), F.explode(patterns(F.col("url"))).alias("pattern"))
+    asked = wanted.select("url", "fetched_at", _month(F.col("fetched_at")).alias("month"), F.explode(patterns(F.col("url"), deepest)).alias("pattern"))
     active = (F.col("since") <= F.col("fetched_at")) & (F.col("before").isNull() | (F.col("fetched_at") < F.col("before")))
     hits = asked.join(listed, ["pattern", "month"]).where(active)
     found = hits.groupBy("url", "fetched_at").agg(F.max(F.struct(F.length("pattern").alias("n"), "pattern", "since")).alias("entry"))

@@ -159,3 +159,13 @@ def test_captures_meet_the_lists_of_their_time(spark):
     for row in found:
         fitting = [p for p in covers.get(urls.index(row.url), ()) if row.fetched_at and active(p, row.fetched_at)]
         assert row.blocked == bool(fitting) and row.entry == max(fitting, key=len, default=None), row
+
+
+def test_entries_of_any_depth_block(spark):
+    deep = "shop.example/" + "/".join("abcdefghijkl")
+    captures = [(1, f"http://{deep}/x", datetime(2024, 2, 1)), (2, f"http://{deep[:-2]}", datetime(2024, 2, 1))]
+    found = url_lists.block(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame([(deep, datetime(2024, 1, 1), True)], "pattern string, listed_at timestamp, active boolean"),
+    )
+    assert {r.page_id: r.entry for r in found.collect()} == {1: deep, 2: None}

@@ -17,6 +17,8 @@ from murmur.llm import (
     repeated_passages,
     simhash,
     token_counts,
+    toxicity,
+    vector_codes,
 )
 
 
@@ -78,3 +80,13 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def chat_renderings(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the perspective of each of its speakers."""
     return chat_perspectives.render(_read(spark, folder, "conversations"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a short code, with what the code leaves out."""
+    return vector_codes.compress(_read(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones."""
+    return toxicity.score(_read(spark, folder, "documents"), _read(spark, folder, "labels"))

@@ -17,8 +17,11 @@ from murmur.llm import (
     language_model,
     repeated_passages,
     simhash,
+    spelling_variants,
     token_counts,
+    toxicity,
     url_lists,
+    vector_codes,
 )
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
@@ -126,3 +129,20 @@ def test_odd_captures_and_list_events(spark):
     assert sorted(((r.page_id, r.blocked) for r in found), key=str) == [(1, False), (2, True), (2, True), (3, False), (None, False)]
     assert url_lists.block(captures.where("false"), events).collect() == []
     assert not any(r.blocked for r in url_lists.block(captures, events.where("false")).collect())
+
+
+def test_words_and_toxicity_of_odd_documents(spark, odd, none):
+    assert spelling_variants.group_variants(odd).count() == len({w for r in ROWS for w in spelling_variants._RUN.findall((r[1] or "").lower()) if len(w) >= 7 and sum((x[1] or "").lower().count(w) for x in ROWS) > 1})
+    assert spelling_variants.group_variants(none).collect() == []
+    labels = _with_clashes(spark.createDataFrame([(1, 1), (2, 0), (2, 0), (4, None), (5, 7), (None, 1)], "doc_id long, toxic int"))
+    for known in (labels, labels.where("false")):
+        assert sorted((r.doc_id for r in toxicity.score(odd, known).collect()), key=str) == sorted((r[0] for r in ROWS), key=str)
+        assert toxicity.score(none, known).collect() == []
+
+
+def test_odd_vectors(spark):
+    rows = [(1, [0.5, -0.5, 1e30], "a"), (1, [0.5, -0.5, 1e30], "a"), (None, [0.0, 0.0, 0.0], None), (2, None, "a")]
+    vectors = _with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    found = vector_codes.compress(vectors).collect()
+    assert sorted(((r.vec_id, r.error) for r in found), key=str) == [(1, 0), (1, 0), (None, 0)]
+    assert vector_codes.compress(vectors.where("false")).collect() == []

@@ -1,22 +1,19 @@
-"""Score texts with a maximum-entropy language model, refined by the words before.
-
-A word's class comes from its last two letters: frequent endings have a class of
-their own, the others share some. A maximum-entropy model predicts the next word's
-class from the classes of the two words before it (each alone, the farther one
-being a skip feature, and both as an n-gram) and the word by its share in the
-class. Classes form 16 groups of 16, and a class has two factors: its group, then
-its place in the group. Its features are hashed to a weight table of fixed size.
-
-That is where words start from. What followed the actual words before, the skipped
-one, the near one and both together, then moves the probability, the more the
-oftener they were seen. These counts cover all training texts and grow with them.
-They are spread over buckets by feature: each slice of the texts asks every bucket
-once for the features it has, and gets their totals back.
-
-Every training text is counted. The class model sees a text only through its class
-trigrams, so equal ones are added up first, and each round of training sums the
-gradient over the distinct contexts in parallel. The driver keeps the class
-model's weights and the endings (at most 65,537).
+"""Score texts with a maximum-entropy language model of the corpus.
+
+The model predicts a word's class from the two words before it, then the word by its
+share in the class. The most frequent words are classes of their own; the others are
+classed by their last two letters. Classes form 16 groups of 16, and a class has two
+factors: its group, then its place in the group.
+
+Features are the near word, the skipped word before it, the endings of both, and the
+two words as an n-gram. Frequent words stand for themselves in them, and others for
+their class. Features are hashed to the rows of a weight table. The words that stand
+for themselves, and with them the rows, grow with the cube root of the training
+tokens: at 10^13 tokens the rows in use are some hundred megabytes in half precision.
+
+Every training text is counted. Equal contexts are added up first, and each round of
+training sums the gradient over them in parallel. The driver keeps the weights and
+at most ``_FREQUENT`` frequent words; counts of the rarer ones are joined.
 
 Words are runs of characters other than ASCII white space, A-Z as a-z; each text
 has one more token, its end. Null and empty texts have only that. Unknown words
@@ -26,7 +23,7 @@ null id are training texts.
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,101 +37,165 @@ from murmur.session import materialise
 GROUPS = 16
 CLASSES = GROUPS * GROUPS
 END = CLASSES - 1  # the class of the end of a text, and of what stands before one
+OWN = 96  # classes of single words
 SHARED = 32  # classes for rare endings
-ROW_BITS = 17
-ROUNDS = 8
+ROUNDS = 7
+PRIOR = 2  # how strongly weights are held near zero
 _END_WORD, _END_TAIL = 1, 1 << 16
-BUCKET = 1 << 19  # training tokens for each bucket of word features
-#: How many sightings of the skipped word, the near word and both weigh as much as what is known without them.
-TRUST = (3000.0, 300.0, 30.0)
+_FREQUENT = 1 << 16  # words seen more often than one in so many tokens are known to all tasks
+_TOGETHER = 1 << 12  # contexts at once
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and endings of all tokens, and where each text's tokens start."""
     words, begins, tails = words_and_tails(texts)
     words = np.insert(words, begins[1:], np.uint64(_END_WORD))
-    return words, np.insert(tails, begins[1:], _END_TAIL), begins + np.arange(len(begins))
+    return words.view(np.int64), np.insert(tails, begins[1:], _END_TAIL), begins + np.arange(len(begins))
+
+
+@dataclass
+class Vocabulary:
+    """Frequent words by hash, each with its count, its symbol as a feature and its
+    class; the class of every ending; and what a class's words share."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    symbols: np.ndarray
+    classes: np.ndarray
+    endings: np.ndarray
+    in_class: np.ndarray
+    class_of_symbol: np.ndarray
+
+    def look_up(self, words: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count (0 unless frequent), symbol and class of each word."""
+        found, first, where = np.unique(words, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, found)  # the last hash is larger than any
+        known, ending = self.hashes[at] == found, self.endings[tails[first]]
+        each = (0, self.counts), (ending, self.symbols), (ending, self.classes)
+        return tuple(np.where(known, of[at], other)[where] for other, of in each)
+
+
+def vocabulary(frequent: np.ndarray, endings: np.ndarray, symbols: int) -> Vocabulary:
+    """From the frequent words (hash, n, ending) and all endings (ending, n, words)."""
+    frequent = frequent[np.lexsort((frequent[:, 0], -frequent[:, 1]))]
+    is_end = frequent[:, 2] == _END_TAIL
+    frequent = np.concatenate([frequent[is_end], frequent[~is_end]])  # the end comes first, if there is one
+    rank = np.arange(len(frequent)) - is_end.sum()
+    single = rank < OWN
+    n, words = np.zeros((2, _END_TAIL + 1), np.int64)
+    n[endings[:, 0]], words[endings[:, 0]] = endings[:, 1], endings[:, 2]
+    np.subtract.at(n, frequent[single, 2], frequent[single, 1])
+    np.subtract.at(words, frequent[single, 2], 1)
+    of_ending = END - SHARED + np.arange(_END_TAIL + 1) % SHARED
+    often = np.argsort(-n, kind="stable")[: END - SHARED - OWN]
+    of_ending[often] = OWN + np.arange(len(often))
+    classes = np.where(rank < 0, END, of_ending[frequent[:, 2]])
+    kin = classes.copy()  # the class of words that end alike
+    alone = np.flatnonzero(single & (rank >= 0))
+    classes[alone[np.lexsort((alone, kin[alone]))]] = np.arange(len(alone))  # words that end alike get neighbouring classes
+    in_class = np.bincount(of_ending, n + words, CLASSES) + 1
+    in_class[classes[single]] = frequent[single, 1] + 1
+    own = (rank >= 0) & (rank < symbols)
+    symbol = np.where(own, CLASSES + rank, classes)
+    class_of_symbol = np.append(np.arange(CLASSES), kin[own])
+    class_of_symbol[classes[alone]] = kin[alone]
+    order = np.argsort(frequent[:, 0])
+    last = lambda values, end: np.append(values[order], end)
+    return Vocabulary(
+        last(frequent[:, 0], np.iinfo(np.int64).max), last(frequent[:, 1], 0), last(symbol, 0), last(classes, 0), of_ending, in_class, class_of_symbol
+    )
 
 
-def contexts(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The two classes before each token, as one number."""
-    one = np.append(END, classes[:-1])[: len(classes)]
-    two = np.append(END, one[:-1])[: len(classes)]
+def contexts(symbols: np.ndarray, begins: np.ndarray, kinds: int) -> np.ndarray:
+    """The two symbols before each token, as one number."""
+    one = np.append(END, symbols[:-1])[: len(symbols)]
+    one[begins[:-1]] = END
+    two = np.append(END, one[:-1])[: len(symbols)]
     two[begins[:-1]] = END
-    return two * CLASSES + one
+    return two * kinds + one
 
 
-def feature_rows(context: np.ndarray, group: np.ndarray | int = -1) -> np.ndarray:
-    """The weight rows of each context's features: for the group to come, or,
-    without the n-gram, for the place in ``group``."""
-    near, far = context % CLASSES, context // CLASSES
-    values = [np.zeros_like(near), near + 1, far + 1001] + ([context + 10001] if np.isscalar(group) else [])
-    values = np.stack(values, -1).astype(np.uint64)
-    mixed = (values * np.uint64(32) + np.asarray(group + 1, np.uint64)[..., None]) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - ROW_BITS)).astype(np.int64)
+@dataclass
+class Model:
+    """Weights by hashed feature, and for each symbol the class of words that end alike."""
 
+    weights: np.ndarray
+    class_of_symbol: np.ndarray
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=-1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
+    def feature_rows(self, context: np.ndarray, group: np.ndarray | int = -1) -> np.ndarray:
+        """The weight rows of each context's features: for the group to come, or,
+        without the n-gram, for the place in ``group``."""
+        kinds = len(self.class_of_symbol)
+        near, far = context % kinds, context // kinds
+        values = [np.full_like(near, -1), near, kinds + far, 2 * kinds + self.class_of_symbol[near], 3 * kinds + self.class_of_symbol[far]]
+        values = np.stack(values + ([4 * kinds + context] if np.isscalar(group) else []), -1).astype(np.uint64)
+        mixed = (values * np.uint64(32) + np.asarray(group + 1, np.uint64)[..., None]) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(65 - len(self.weights).bit_length())).astype(np.int64)
 
+    def logits(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.weights[rows[..., i]] for i in range(rows.shape[-1]))
 
-def class_scores(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each class's probability after each context."""
-    group = log_softmax(weights[feature_rows(context)].sum(axis=1))
-    places = feature_rows(context[:, None], np.arange(GROUPS))
-    place = log_softmax(sum(weights[places[..., i]] for i in range(places.shape[-1])))
-    return (group[:, :, None] + place).reshape(len(context), CLASSES)
+    def class_scores(self, context: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each class's probability after each context."""
+        group = log_softmax(self.logits(self.feature_rows(context)))
+        place = log_softmax(self.logits(self.feature_rows(context[:, None], np.arange(GROUPS))))
+        return (group[:, :, None] + place).reshape(len(context), CLASSES)
 
+    def score(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The natural logarithm of one class's probability after each context."""
+        out = np.empty(len(context))
+        for start in range(0, len(context), _TOGETHER):
+            own, group, place = context[start : start + _TOGETHER], *np.divmod(classes[start : start + _TOGETHER], GROUPS)
+            at = np.arange(len(own))
+            out[start : start + _TOGETHER] = log_softmax(self.logits(self.feature_rows(own)))[at, group] + log_softmax(self.logits(self.feature_rows(own, group)))[at, place]
+        return out
 
-def gradient(weights: np.ndarray, context: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight rows, and for each the gradient and curvature of the likelihood of
-    ``counts`` (contexts by classes)."""
-    chance = np.exp(class_scores(weights, context)).reshape(-1, GROUPS, GROUPS)
-    seen = counts.reshape(chance.shape)
-    by_group, in_group = chance.sum(2), seen.sum(2)
-    return _added_up(
-        (feature_rows(context), in_group, by_group),
-        (feature_rows(context[:, None], np.arange(GROUPS)).reshape(-1, 3), seen.reshape(-1, GROUPS), (chance / by_group[..., None]).reshape(-1, GROUPS)),
-    )
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    logits = logits - logits.max(axis=-1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=-1, keepdims=True))
 
 
-def _added_up(*factors: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per weight row, the sums over ``factors``: rows, observed counts, chances."""
-    rows, sums = [], []
-    for features, observed, chance in factors:
+def add_gradient(model: Model, context: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> None:
+    """Add to ``sums``, for each weight row, the gradient and the curvature of the
+    likelihood of ``counts`` (contexts by classes)."""
+    chance = np.exp(model.class_scores(context)).reshape(-1, GROUPS, GROUPS)
+    seen = counts.reshape(chance.shape)
+    by_group = chance.sum(2)
+    places = model.feature_rows(context[:, None], np.arange(GROUPS))
+    factors = (model.feature_rows(context), seen.sum(2), by_group), (places.reshape(-1, places.shape[-1]), seen.reshape(-1, GROUPS), (chance / by_group[..., None]).reshape(-1, GROUPS))
+    for rows, observed, expected in factors:
         total = observed.sum(1, keepdims=True)
-        both = np.concatenate([observed - total * chance, total * chance * (1 - chance)], 1)
+        both = np.concatenate([observed - total * expected, total * expected * (1 - expected)], 1)
         used = total[:, 0] > 0
-        for feature in features[used].T:
+        for feature in rows[used].T:
             order = np.argsort(feature, kind="stable")
-            at = np.flatnonzero(np.append(True, np.diff(feature[order]) != 0))[: len(order)]
-            rows.append(feature[order][at])
-            sums.append(np.add.reduceat(both[used][order], at) if len(at) else both[:0])
-    both = np.concatenate(sums)
-    return np.concatenate(rows), both[:, :GROUPS], both[:, GROUPS:]
+            at = np.flatnonzero(np.diff(feature[order], prepend=-1))
+            if len(at):
+                sums[feature[order][at]] += np.add.reduceat(both[used][order], at)
 
 
-def packed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def packed(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The rows in use, in half precision: what is sent to the tasks."""
     rows = np.flatnonzero(weights.any(axis=1))
-    return rows.astype(np.int32), weights[rows].astype(np.float16)
+    return rows.astype(np.int32), weights[rows].astype(np.float16), len(weights)
 
 
-def unpacked(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-    weights = np.zeros((1 << ROW_BITS, GROUPS), np.float32)
+def unpacked(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    weights = np.zeros((size, GROUPS), np.float32)
     weights[rows] = values
     return weights
 
 
-def train(trigrams: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights for ``trigrams`` (context, class, n) by damped diagonal Newton steps."""
-    weights = np.zeros((1 << ROW_BITS, GROUPS))
-    by_context = materialise(trigrams.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next")), "contexts")  # at most 256 each
+def train(followed: DataFrame, class_of_symbol: np.ndarray, rows: int, rounds: int = ROUNDS) -> Model:
+    """A model of ``followed`` (context, class, n) by damped diagonal Newton steps."""
+    weights = np.zeros((rows, GROUPS), np.float32)
+    by_context = materialise(followed.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next")), "contexts")  # at most 256 each
+    by_context = by_context.repartition(by_context.count() // 50_000 + 1)
     for _ in range(rounds):
 
         def run(batches, sent=packed(weights)):
-            weights = unpacked(*sent)
+            model, sums = Model(unpacked(*sent), class_of_symbol), np.zeros((rows, 2 * GROUPS), np.float32)
             for batch in batches:
                 for start in range(0, batch.num_rows, 2048):
                     part = batch.slice(start, 2048)
@@ -143,95 +204,61 @@ def train(trigrams: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                     flat = following.flatten()
                     counts = np.zeros((part.num_rows, CLASSES))
                     counts[at, flat.field("class").to_numpy()] = flat.field("n").to_numpy()
-                    rows, step, curve = gradient(weights, part.column("context").to_numpy(), counts)
-                    values = [pa.array(v) for v in np.concatenate([step, curve], 1).T]
-                    yield pa.RecordBatch.from_arrays([pa.array(rows), *values], names)
+                    add_gradient(model, part.column("context").to_numpy(), counts, sums)
+            used = np.flatnonzero(sums.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(v) for v in sums[used].T)], names)
 
         names = ["row", *(f"v{i}" for i in range(2 * GROUPS))]
-        sums = map_batches(by_context, run, ", ".join(["row long", *(f"{n} double" for n in names[1:])])).groupBy("row").agg(*[F.sum(n).alias(n) for n in names[1:]])
+        sums = map_batches(by_context, run, ", ".join(["row long", *(f"{n} float" for n in names[1:])])).groupBy("row").agg(*[F.sum(n).alias(n) for n in names[1:]])
         found = np.stack([c.to_numpy() for c in sums.toArrow().columns], 1)  # no more than the table has
         if len(found):
-            rows, step, curve = found[:, 0].astype(np.int64), found[:, 1 : GROUPS + 1], found[:, GROUPS + 1 :]
-            weights[rows] += np.clip((step - weights[rows]) / (curve + 1), -4, 4) / 4  # four features share each step
-    return weights
-
-
-def class_of_endings(endings: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """A class for each possible ending, given those found with their counts."""
-    classes = END - SHARED + np.arange(_END_TAIL + 1) % SHARED
-    often = endings[np.lexsort((endings, -n))]
-    often = often[often != _END_TAIL][: END - SHARED]
-    classes[often] = np.arange(len(often))
-    classes[_END_TAIL] = END
-    return classes
-
-
-def before(values: np.ndarray, begins: np.ndarray, first: np.ndarray | np.uint64) -> np.ndarray:
-    """The value of the token before each, ``first`` where a text begins."""
-    out = np.append(values[:1], values[:-1])
-    out[begins[:-1]] = first
-    return out
+            row, step, curve = found[:, 0].astype(np.int64), found[:, 1 : GROUPS + 1], found[:, GROUPS + 1 :]
+            weights[row] += np.clip((step - PRIOR * weights[row]) / (curve + PRIOR), -4, 4) / 6  # so many features share each step
+    return Model(weights, class_of_symbol)
 
 
-def word_features(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Hashes of what is counted at each token: the word, the word after the near
-    one, after the skipped one and after both, and the skipped one alone."""
-    near = before(words, begins, np.uint64(_END_WORD))
-    far = before(near, begins, np.uint64(_END_WORD))
-    odd = np.random.default_rng(11).integers(1, 1 << 63, (4, 3), dtype=np.uint64) | np.uint64(1)
-    found = np.stack([words, *(words * a + near * b + far * c for a, b, c in odd * np.array([[1, 1, 0], [1, 0, 1], [1, 1, 1], [0, 0, 1]], np.uint64))])
-    found[1:] ^= found[1:] >> np.uint64(32)
-    found[1:] *= np.uint64(0xFF51AFD7ED558CCD)
-    return found
+def weight_rows(symbols: int) -> int:
+    """A power of two, some hundred rows for each word that stands for itself."""
+    return 1 << int(np.ceil(np.log2(256 * (symbols + 1))))
 
 
-def in_buckets(features: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features' keys by bucket and size, their buckets, and where each
-    of ``features`` is among them. Words keep 63 bits of their hash, so that their
-    counts are exact; the others have 32 bits within their bucket."""
-    found, first, where = np.unique(features.ravel(), return_index=True, return_inverse=True)
-    bucket = ((found * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(buckets)
-    keys = np.where(first < features.shape[1], found | np.uint64(1 << 63), found >> np.uint64(32))
-    order = np.lexsort((keys, bucket))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return keys[order], bucket[order].astype(np.int64), place[where.ravel()].reshape(features.shape)
-
-
-def to_bytes(numbers: np.ndarray) -> bytes:
-    """How many numbers, then all lowest bytes, the next ones and so on, compressed: of small numbers most bytes are zero."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+def learn(training: DataFrame, counts: DataFrame) -> tuple[Vocabulary, Model, int, int]:
+    """The vocabulary and model of the texts in ``training``, whose words have
+    ``counts`` (value, n, tail); and the numbers of all tokens and distinct ones."""
+    endings = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas().to_numpy(np.int64)
+    total, distinct = int(endings[:, 1].sum()), int(endings[:, 2].sum())
+    frequent = counts.where(F.col("n") * _FREQUENT > total).select("value", "n", "tail").toPandas().to_numpy(np.int64)
+    symbols = round(total ** (1 / 3))
+    words = vocabulary(frequent, endings, symbols)
+    kinds = len(words.class_of_symbol)
 
+    def count(batches):
+        for batch in slices(batches):
+            hashes, tails, begins = tokens(batch.column("text"))
+            _, symbol, is_class = words.look_up(hashes, tails)
+            found, n = np.unique(contexts(symbol, begins, kinds) * CLASSES + is_class, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["value", "n"])
 
-def from_bytes(found: bytes) -> np.ndarray:
-    planes = pa.decompress(found[8:], decompressed_size=8 * int.from_bytes(found[:8], "little"), codec="zstd", asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    followed = map_batches(training, count, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
+    followed = followed.select(F.shiftright("value", 8).alias("context"), (F.col("value") % CLASSES).alias("class"), "n")
+    return words, train(followed, words.class_of_symbol, weight_rows(symbols)), total, distinct
 
 
-def total_counts(asked: pa.Table) -> pa.Table:
-    """For one bucket's questions (slice, bucket, keys, n), the sums of n by key."""
-    keys = [np.cumsum(from_bytes(k), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
-    n = np.concatenate([from_bytes(v) for v in asked.column("n").to_pylist()])
-    _, where = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(where, n)[where]
-    parts = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table({"slice": asked.column("slice"), "bucket": asked.column("bucket"), "totals": pa.array(map(to_bytes, parts), pa.binary())})
+def is_held_out(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
+    return docs.withColumn("held_out", fold)
 
 
-def refined(chance: np.ndarray, counts: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """``chance`` of each token moved by what followed the words before it, given
-    the counts of its :func:`word_features`."""
-    word, after_near, after_far, after_both, far = counts
-    texts = word[begins[1:] - 1]  # an end for each beginning
-    seen = far, before(word, begins, texts), before(after_near, begins, texts)
-    for trust, followed, context in zip(TRUST, (after_far, after_near, after_both), seen):
-        chance = (followed + trust * chance) / (context + trust)
-    return chance
+def word_counts(training: DataFrame) -> DataFrame:
+    """Each token's hash (value), count and ending (tail)."""
 
+    def count(batches):
+        for batch in slices(batches):
+            words, tails, _ = tokens(batch.column("text"))
+            found, first, n = np.unique(words, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n), pa.array(tails[first])], ["value", "n", "tail"])
 
-def _count_rows(found: np.ndarray, n: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"value": found, "n": n, **others})
+    return map_batches(training, count, "value long, n long, tail long").groupBy("value").agg(F.sum("n").alias("n"), F.min("tail").alias("tail"))
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 7, held_out: int = 2) -> DataFrame:
@@ -241,94 +268,45 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds
     A text is held out of training if the CRC-32 of its id, as text, leaves
     ``held_out`` when divided by ``folds``. base_score is the add-one unigram
     model's log10 probability of the text, score this model's."""
-    own = id_and_text(docs, id_col, text_col)
-    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held_out, F.lit(False))
-    own = own.withColumn("held_out", fold)
+    own = is_held_out(id_and_text(docs, id_col, text_col), folds, held_out)
     training = own.where("not held_out").select("text")
+    counts = materialise(word_counts(training), "word-counts")
+    vocabulary, model, total, distinct = learn(training, counts)
+    sent, class_of_symbol = packed(model.weights), model.class_of_symbol
 
-    def count_words(batches):
-        for batch in slices(batches):
-            words, tails, _ = tokens(batch.column("text"))
-            found, first, n = np.unique(words, return_index=True, return_counts=True)
-            yield _count_rows(found.view(np.int64), n, tail=tails[first])
-
-    counts = map_batches(training, count_words, "value long, n long, tail long").groupBy("value").agg(F.sum("n").alias("n"), F.min("tail").alias("tail"))
-    endings = counts.groupBy("tail").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toArrow().to_pandas()
-    total, distinct = int(endings["n"].sum()), int(endings["distinct"].sum())
-    classes = class_of_endings(endings["tail"].to_numpy(np.int64), endings["n"].to_numpy(np.int64))
-    in_class = np.bincount(classes[endings["tail"].to_numpy(np.int64)], endings["n"] + endings["distinct"], CLASSES) + 1
-    buckets = total // BUCKET + 1
-
-    def count_trigrams(batches):
+    def score_texts(batches):
+        model = Model(unpacked(*sent), class_of_symbol)
         for batch in slices(batches):
-            _, tails, begins = tokens(batch.column("text"))
-            found = classes[tails]
-            yield _count_rows(*np.unique(contexts(found, begins) * CLASSES + found, return_counts=True))
-
-    trigrams = map_batches(training, count_trigrams, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
-    sent = packed(train(trigrams.select(F.shiftright("value", 8).alias("context"), (F.col("value") % CLASSES).alias("class"), "n")))
+            words, tails, begins = tokens(batch.column("text"))
+            n, symbol, is_class = vocabulary.look_up(words, tails)
+            found, where = np.unique(contexts(symbol, begins, len(class_of_symbol)) * CLASSES + is_class, return_inverse=True)
+            chance = model.score(found // CLASSES, found % CLASSES)[where] / np.log(10) - np.log10(vocabulary.in_class[is_class])
+            rare = n == 0
+            rare_begins = np.append(0, np.cumsum(rare))[begins].astype(np.int32)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "held_out": batch.column("held_out"),
+                    "n_tokens": np.diff(begins),
+                    "n_frequent": np.diff(begins) - np.diff(rare_begins),
+                    "of_counts": np.add.reduceat(np.log10(n + 1.0), begins[:-1]),
+                    "of_classes": np.add.reduceat(chance, begins[:-1]),
+                    "rare": pa.ListArray.from_arrays(rare_begins, words[rare]),
+                }
+            )
 
     kind = own.schema["doc_id"].dataType.simpleString()
-
-    def cut(batches):
-        for batch in slices(batches, most=2 << 20):
-            whole = [0, batch.num_rows]
-            lists = {f"{c}s": pa.ListArray.from_arrays(whole, batch.column(c)) for c in ("doc_id", "held_out", "text")}
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([uuid.uuid4().int >> 65]), **lists})
-
-    cuts = materialise(map_batches(own, cut, f"slice long, doc_ids array<{kind}>, held_outs array<boolean>, texts array<string>"), "slices")
-
-    def ask(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                words, _, begins = tokens(batch.column("texts").slice(i, 1).flatten())
-                keys, bucket, where = in_buckets(word_features(words, begins), buckets)
-                trains = np.repeat(~batch.column("held_outs").slice(i, 1).flatten().to_numpy(zero_copy_only=False), np.diff(begins))
-                n = np.bincount(where[:, trains].ravel(), minlength=len(keys))
-                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(keys))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "slice": pa.array([batch.column("slice")[i].as_py()] * (len(edges) - 1), pa.int64()),
-                        "bucket": bucket[edges[:-1]],
-                        "keys": pa.array([to_bytes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(edges, edges[1:])], pa.binary()),
-                        "n": pa.array([to_bytes(n[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()),
-                    }
-                )
-
-    asked = map_batches(cuts.select("slice", "held_outs", "texts"), ask, "slice long, bucket long, keys binary, n binary")
-    told = asked.groupBy("bucket").applyInArrow(total_counts, "slice long, bucket long, totals binary")
-    told = told.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("told"))  # one slice's features
-
-    def score_texts(batches):
-        weights = unpacked(*sent)
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, held, texts = (batch.column(c).slice(i, 1).flatten() for c in ("doc_ids", "held_outs", "texts"))
-                words, tails, begins = tokens(texts)
-                where = in_buckets(word_features(words, begins), buckets)[2]
-                totals = batch.column("told").slice(i, 1).flatten().field("totals").to_pylist()
-                counts = np.concatenate([from_bytes(t) for t in totals]).astype(np.float64)[where]
-                is_class = classes[tails]
-                context, place = np.unique(contexts(is_class, begins), return_inverse=True)
-                chance = np.empty(len(words))
-                order = np.argsort(place, kind="stable")
-                edges = np.searchsorted(place[order], np.arange(0, len(context) + 2048, 2048))
-                for j, (a, b) in enumerate(zip(edges, edges[1:])):
-                    scores = class_scores(weights, context[j * 2048 : (j + 1) * 2048])
-                    chance[order[a:b]] = scores[place[order[a:b]] - j * 2048, is_class[order[a:b]]]
-                chance = refined(np.exp(chance) * (counts[0] + 1) / in_class[is_class], counts, begins)
-                add_up = lambda values: np.add.reduceat(values, begins[:-1])
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": ids,
-                        "held_out": held,
-                        "n_tokens": np.diff(begins),
-                        "n_known": add_up((counts[0] > 0).astype(np.int64)),
-                        "train_tokens": np.full(len(ids), total),
-                        "base_score": add_up(np.log10((counts[0] + 1) / (total + distinct + 1))),
-                        "score": add_up(np.log10(chance)),
-                    }
-                )
-
-    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return map_batches(cuts.join(told, "slice"), score_texts, schema)
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, of_counts double, of_classes double, rare array<long>"
+    scored = materialise(map_batches(own, score_texts, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
+    rare = scored.select("row", F.explode("rare").alias("value")).join(counts, "value")
+    rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("of_rare"))
+    of_counts = F.col("of_counts") + F.coalesce("of_rare", F.lit(0.0))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (of_counts - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
+        (of_counts + F.col("of_classes")).alias("score"),
+    )

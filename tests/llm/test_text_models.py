@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from hashlib import sha256
 from math import log10
 
+import pyarrow as pa
 import pytest
 
 from murmur.llm import byte_bpe, chat_perspectives, language_id, language_model, token_counts, url_lists
@@ -88,12 +89,55 @@ def test_language_model_tells_words_of_one_class_apart(spark):
     assert min(found[i] for i in unseen[:2]) > max(found[i] for i in unseen[2:]) + 1
 
 
+def test_language_model_scores_equal_a_plain_sum(spark):
+    """With the learnt weights, words are predicted one by one in plain Python, from
+    the logits of all groups and places."""
+    import numpy as np
+
+    random.seed(12)
+    words = [f"{a}{b}{c}" for a in "kmpt" for b in "aeiou" for c in ("", "ng", "rs", "x", "ly", "ty", "st")]
+    texts = {i: " ".join(random.choices(words, range(len(words), 0, -1), k=random.randint(0, 30))) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    training = language_model.is_held_out(docs, 7, 2).where("not held_out").select("text")
+    vocabulary, model, total, distinct = language_model.learn(training, language_model.word_counts(training))
+    seen = Counter(w for i, t in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in [*t.split(), None])
+    assert (total, distinct) == (seen.total(), len(seen))
+
+    by_word = {}
+    for word in {*words, "unseen"}:
+        hashes, tails, _ = language_model.tokens(pa.array([word]))
+        for name, at in ((word, 0), (None, 1)):
+            _, symbol, is_class = vocabulary.look_up(hashes[at : at + 1], tails[at : at + 1])
+            by_word[name] = int(symbol[0]), int(is_class[0])
+    shared = Counter()
+    for word, n in seen.items():
+        shared[by_word[word][1]] += n + 1
+
+    def chance(far, near, word):
+        context = np.array([far * len(model.class_of_symbol) + near])
+        softmax = lambda rows: np.exp(w := sum(model.weights[r].astype(float) for r in rows)) / np.exp(w).sum()
+        group, place = divmod(by_word[word][1], 16)
+        share = (seen[word] + 1) / (shared[by_word[word][1]] + (group * 16 + place in range(language_model.OWN, language_model.END)))
+        return softmax(model.feature_rows(context)[0])[group] * softmax(model.feature_rows(context, np.array([group]))[0])[place] * share
+
+    found = {r.doc_id: r.score for r in language_model.score(docs).collect()}
+    for i, text in list(texts.items())[:60]:
+        before, expected = [language_model.END] * 2, 0.0
+        for word in [*text.split(), None]:
+            expected += log10(chance(*before[-2:], word))
+            before.append(by_word[word][0])
+        assert found[i] == pytest.approx(expected, rel=2e-3, abs=2e-3)  # weights are sent in half precision
+    assert sum(chance(3, 100, word) for word in seen) <= 1.0001
+
+
 def test_class_probabilities_add_up_to_one():
     import numpy as np
 
-    weights = np.random.default_rng(0).normal(size=(1 << language_model.ROW_BITS, language_model.GROUPS))
-    chances = np.exp(language_model.class_scores(weights, np.array([0, 7, 65535])))
-    assert np.allclose(chances.sum(axis=1), 1)
+    model = language_model.Model(np.random.default_rng(0).normal(size=(1 << 12, language_model.GROUPS)), np.append(np.arange(256), [3, 7]))
+    contexts = np.array([0, 7, 258 * 257 + 256])
+    scores = model.class_scores(contexts)
+    assert np.allclose(np.exp(scores).sum(axis=1), 1)
+    assert np.allclose(model.score(contexts, np.array([5, 255, 16])), scores[[0, 1, 2], [5, 255, 16]])
 
 
 def test_languages_of_pages_with_little_text_come_from_other_evidence(spark):

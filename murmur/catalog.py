@@ -21,6 +21,7 @@ from murmur.functions import payload as pl
 from murmur.operators import (
     activity,
     approx,
+    audiences,
     checks,
     lexicon,
     ratings,
@@ -179,6 +180,11 @@ def channel_filter(spark, data_dir):
     return records.channel_filter(raw(spark, data_dir), _t(spark, data_dir, "channel_watchlist"))
 
 
+def channel_audience_overlap(spark, data_dir):
+    """For each channel the ten others that share most of its chatters."""
+    return audiences.channel_audience_overlap(_t(spark, data_dir, "chat_events"))
+
+
 def chat_relay_job(spark, data_dir):
     """Publish the watched channels' events to a topic; return them as read back."""
     topic = Topic(name=DEFAULT_TOPIC, path=scratch_path(spark, "relay-topic"))

@@ -1,7 +1,7 @@
 """Table maintenance: moving to the typed hour layout and compacting hours.
 
-Neither job removes old files: the migration writes a new table, and compaction
-moves the hours it replaced beside the table.
+No job removes old files: the migration writes a new table, and compaction keeps the
+hours it replaced.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from murmur.functions import timebuckets as tb
 from murmur.sources import tables
+from murmur.sources.versions import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -41,36 +42,52 @@ def migrate_legacy_table(spark: SparkSession, legacy_path: str, new_path: str) -
     return tables.parquet_scan(spark, new_path)
 
 
-def hour_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """``dt, hr, bytes, files`` of the data files under a ``dt``/``hr``
-    partitioned root, from a distributed file listing (contents not read)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
-    return files.groupBy("dt", "hr").agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+def hour_sizes(spark: SparkSession, *folders: str) -> DataFrame:
+    """``dt, hr, bytes, files`` of the data files under ``folders``, which lie in or
+    are a ``dt``/``hr`` layout, from a distributed file listing (contents not read)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(list(folders))
+    dt, hr = (F.regexp_extract("path", f"/{key}=([^/]*)/", 1).alias(key) for key in tables.HOUR_KEYS)
+    return files.groupBy(dt.cast("date").alias("dt"), hr.cast("int").alias("hr")).agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+
+
+def _compacted(table: DataFrame, sizes: DataFrame, target_bytes: int) -> tuple[list[str], DataFrame | None]:
+    """The hours with more files than ``ceil(bytes / target_bytes)``, and their rows
+    dealt to as many tasks as they are to have files."""
+    wanted = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1))
+    hours = sizes.where(F.col("files") > wanted).select(*tables.HOUR_KEYS, wanted.alias("wanted")).collect()  # the calendar bounds them
+    if not hours:
+        return [], None
+    loose = F.broadcast(table.sparkSession.createDataFrame(hours, "dt date, hr int, _wanted long"))
+    share = F.pmod(F.xxhash64(*[c for c in table.columns if c not in tables.HOUR_KEYS]), F.col("_wanted"))
+    rows = table.join(loose, list(tables.HOUR_KEYS)).repartition(*tables.HOUR_KEYS, share)
+    return [f"dt={h.dt}/hr={h.hr}" for h in hours], rows.select(*table.columns)
+
+
+def compact_table(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the hours of ``table`` that have more files than
+    ``ceil(hour bytes / target_bytes)``, with the same rows. Readers go over to all
+    new files in one step. Hours that are compact are neither read nor written."""
+    hours, rows = _compacted(table.read(), hour_sizes(table.spark, *table.folders()), target_bytes)
+    if hours:
+        table.replace_partitions(rows, hours)
+    return table.read()
 
 
 def compact_hours(spark: SparkSession, root: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the hours of a ``dt``/``hr`` table that have more files than
-    ``ceil(hour bytes / target_bytes)``, with the same rows.
-
-    The hours are first written beside the table. Each then takes its old
-    folder's place in one move, so readers find every hour whole, and a failed
-    write changes nothing. The old folders are kept beside the table. Hours that
-    are compact aren't read. The table of a streaming sink is refused, because
-    the sink's log names its files."""
+    """As :func:`compact_table`, for plain ``dt``/``hr`` folders under ``root``.
+
+    The hours are first written beside the table, so a failed write changes nothing.
+    Then each takes its old folder's place; a reader that lists the hour between the
+    two moves doesn't find it, which a versioned table avoids. The old folders are
+    kept beside the table. The table of a streaming sink is refused, because the
+    sink's log names its files."""
     path = spark._jvm.org.apache.hadoop.fs.Path(root, "_spark_metadata")
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         raise ValueError(f"{root} belongs to a streaming sink")
-    wanted = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1))
-    hours = hour_sizes(spark, root).where(F.col("files") > wanted).select(*tables.HOUR_KEYS, wanted.alias("wanted")).collect()  # the calendar bounds them
+    hours, rows = _compacted(tables.parquet_scan(spark, root), hour_sizes(spark, root), target_bytes)
     if hours:
         new, old = tables.beside(root, "compacted"), tables.beside(root, "replaced")
-        loose = F.broadcast(spark.createDataFrame(hours, "dt date, hr int, _wanted long"))
-        table = tables.parquet_scan(spark, root)
-        # An hour's rows go to as many tasks as it is to have files.
-        share = F.pmod(F.xxhash64(*[c for c in table.columns if c not in tables.HOUR_KEYS]), F.col("_wanted"))
-        rows = table.join(loose, list(tables.HOUR_KEYS)).repartition(*tables.HOUR_KEYS, share)
-        tables.parquet_write(rows.drop("_wanted"), new, partition_by=tables.HOUR_KEYS)
-        for hour in hours:
-            folder = f"dt={hour.dt}/hr={hour.hr}"
+        tables.parquet_write(rows, new, partition_by=tables.HOUR_KEYS)
+        for folder in hours:
             tables.swap(spark, f"{new}/{folder}", f"{root}/{folder}", f"{old}/{folder}")
     return tables.parquet_scan(spark, root)

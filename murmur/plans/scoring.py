@@ -3,7 +3,7 @@
 * :func:`scoring_job` rescores all history into a new table (an existing
   target is an error unless an overwrite mode is given).
 * :func:`rescoring_job` replaces an existing processed table, e.g. after a
-  lexicon change.
+  lexicon change; :func:`rescore_table` does so in one step.
 * :func:`incremental_scoring` scores only raw hours that are missing or
   incomplete in a processed table partitioned by hour, replacing those hours
   whole and leaving complete hours untouched.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from murmur.operators.scoring import add_sentiment_column, preview
 from murmur.session import materialise
 from murmur.sources import tables
+from murmur.sources.versions import VersionedTable
 
 OUTPUT_COLUMNS = ["channel", "message", "timestamp", "window", "sentiment_score"]
 
@@ -76,6 +77,22 @@ def rescoring_job(
     return scoring_job(spark, raw_path, processed_path, lexicon, modifiers, "overwrite", scorer, preview_rows)
 
 
+def rescore_table(
+    spark: SparkSession,
+    raw_path: str,
+    table: VersionedTable,
+    lexicon: DataFrame | None,
+    modifiers: DataFrame | None,
+    scorer: Callable[[str], float] | None = None,
+) -> DataFrame:
+    """Replace a versioned processed table with a fresh scoring of all raw history.
+    Readers see the old scores until all new ones are there."""
+    raw = tables.parquet_scan(spark, raw_path)
+    keys = tables.HOUR_KEYS if set(tables.HOUR_KEYS) <= set(raw.columns) else ()
+    table.write(score_table(raw, lexicon, modifiers, scorer), keys)
+    return table.read()
+
+
 def incremental_scoring(
     spark: SparkSession,
     raw_path: str,

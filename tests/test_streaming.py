@@ -167,3 +167,27 @@ def test_processing_time_trigger_lands_several_batches(spark):
     got = sorted(map(repr, tables.parquet_scan(spark, out).collect()))
     assert got == sorted(map(repr, tables.parquet_scan(spark, once_out).collect()))
     assert len(got) == 12
+
+
+def test_hours_with_late_records_are_written_once(spark):
+    """Offsets arrive in order over three runs; copies come again with a later one."""
+    from murmur.session import RECOMMENDED_CONF
+    from murmur.streaming import lateness
+
+    src, out, ck = scratch_path(spark, "topic"), scratch_path(spark, "late"), scratch_path(spark, "ck")
+    minutes = [0, 50, 10, 50, 70, 65, 20, 200, 199, 200]  # of the records, by offset
+    rows = [_rec(i, "a", "hi", T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    rows += [_rec(10, "a", "no time", T0, ts_type=-1)]
+    store = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(store, RECOMMENDED_CONF[store])
+    try:
+        closing = [_rec(0, "z", None, T0 + dt.timedelta(days=30), partition=9)]
+        for name, part in (("a", rows[4::-1]), ("b", rows[3:]), ("c", closing)):
+            _deliver(spark, src, part, name)
+            _run(ingest.start_file_sink(lateness.late_arrival_monitor(Topic(path=src).read_stream(spark)), out, ck, NOW))
+            if name == "b":
+                assert tables.parquet_scan(spark, out).count() == 0  # all hours can still change
+    finally:
+        spark.conf.unset(store)
+    found = {(r.partition, r.hour.hour): (r.records, r.late) for r in tables.parquet_scan(spark, out).collect()}
+    assert found == {(0, 0): (5, 2), (0, 1): (2, 1), (0, 3): (3, 1)}

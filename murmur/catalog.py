@@ -22,8 +22,10 @@ from murmur.operators import (
     activity,
     approx,
     audiences,
+    calibration,
     checks,
     lexicon,
+    payload_fields,
     ratings,
     records,
     scoring,
@@ -138,6 +140,11 @@ def payload_quality_report(spark, data_dir):
     return topic_reports.payload_quality_report(_t(spark, data_dir, ENVELOPES))
 
 
+def payload_field_types(spark, data_dir):
+    """Per UTC hour: the fields of live_chat payloads with their JSON types."""
+    return payload_fields.payload_field_types(_t(spark, data_dir, ENVELOPES))
+
+
 def late_arrival_report(spark, data_dir):
     """Per topic partition: records older than an earlier offset, and by how much."""
     return topic_reports.late_arrival_report(_t(spark, data_dir, ENVELOPES))
@@ -527,6 +534,15 @@ def scorer_label_agreement(spark, data_dir):
     return ratings.scorer_label_agreement(rated, scores)
 
 
+def scorer_calibrated_labels(spark, data_dir):
+    """Every raw row labelled at its channel's fitted threshold and at 0.05; prints how
+    often both labels agree with people on held-out messages."""
+    lex, mods = lists(spark, data_dir)
+    out = calibration.scorer_calibrated_labels(scored_raw(spark, data_dir), _t(spark, data_dir, "rated_messages"), lambda df: scoring.add_sentiment_column(df, lex, mods))
+    print(f"calibrated labels: agreement {out.agreement} at fitted thresholds, {out.fixed_agreement} at 0.05, on {out.held_out} held-out messages")
+    return out.labels
+
+
 def lexicon_calibration(spark, data_dir):
     """Proposed valences for lexicon tokens from human labels."""
     lex, _ = lists(spark, data_dir)

@@ -12,7 +12,8 @@ default. Producers write unkeyed records acknowledged by all in-sync replicas.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,14 @@ class Topic:
         df = spark.read.schema(ENVELOPE_SCHEMA).options(**self._file_options()).parquet(self.path)
         return self._only_this_topic(df)
 
+    def read_since(self, spark: SparkSession, time: datetime) -> DataFrame:
+        """The records published at ``time`` or later, and maybe some earlier ones of
+        the same files."""
+        if self.brokers:
+            since = {"startingTimestamp": str(int(time.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+            return replace(self, kafka_options={**self.kafka_options, **since}).read(spark)
+        return self._only_this_topic(spark.read.schema(ENVELOPE_SCHEMA).options(**self._file_options(), modifiedAfter=time.strftime("%Y-%m-%dT%H:%M:%S"), timeZone="UTC").parquet(self.path))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as an unbounded stream of envelope rows."""
         if self.brokers:

@@ -147,3 +147,27 @@ def test_quality_classes_and_quarantine_cover_every_record(spark, mid_dir):
     good, bad = topic_reports.split_quarantine(env)
     assert good.count() + bad.count() == n
     assert good.join(bad, ["partition", "offset"], "inner").count() == 0
+
+
+def test_field_types_of_any_payload(spark):
+    import datetime as dt
+    from collections import Counter
+
+    from murmur.operators.payload_fields import payload_field_types
+    from murmur.schemas import ENVELOPE_SCHEMA
+
+    # Made-up payloads: each with the fields and types that it has.
+    payloads = {
+        b'{"channel": "a", "message": null}': {("channel", "string"), ("message", "null")},
+        b"{'channel': 1.5, 'on': true} and more": {("channel", "number"), ("on", "boolean")},
+        b'{"m": 1, "m": {"k": [1, "x", 2, {"z": []}, [null]]}}': {("m", "object"), ("m.k", "array"), ("m.k[]", "number"), ("m.k[]", "string"), ("m.k[]", "object"), ("m.k[]", "array"), ("m.k[].z", "array"), ("m.k[][]", "null")},
+        b'{"a\\u0062": {}, "AB": 3}': {("ab", "object"), ("AB", "number")},
+        **dict.fromkeys([b"{}", b"[1]", b"null", b"oops", b'{"a": "cut', b"", b'{"a": "\xff"}', None], set()),
+    }
+    at = lambda i: dt.datetime(2024, 5, 1, i % 2, 30, tzinfo=dt.timezone.utc)
+    rows = [(None, p and bytearray(p), "live_chat", 0, i, at(i), 0) for i, p in enumerate(payloads)]
+    rows += [rows[0], (None, bytearray(b'{"x": 1}'), "other", 0, 99, at(0), 0)]
+    want = Counter((i % 2, *field) for i, found in enumerate(payloads.values()) for field in found)
+    found = payload_field_types(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()
+    assert {(r.hour.hour, r.field, r.type): r.records for r in found} == want and len(found) == len(want)
+    assert payload_field_types(spark.createDataFrame([], ENVELOPE_SCHEMA)).collect() == []

@@ -191,3 +191,26 @@ def test_hours_with_late_records_are_written_once(spark):
         spark.conf.unset(store)
     found = {(r.partition, r.hour.hour): (r.records, r.late) for r in tables.parquet_scan(spark, out).collect()}
     assert found == {(0, 0): (5, 2), (0, 1): (2, 1), (0, 3): (3, 1)}
+
+
+def test_channels_are_followed_from_when_they_were_added(spark):
+    from murmur.streaming.watchlist import live_watchlist_job
+
+    chat, listed, out, ck = (scratch_path(spark, name) for name in ("events", "watchlist", "relayed", "ck"))
+    topic = Topic(path=scratch_path(spark, "topic"))
+    at = lambda hours: T0 + dt.timedelta(hours=hours)
+    event = lambda i, name, hours: (f"m{i}", (name,), f"text {i}", at(hours))
+    steps = [  # entries come before and after the events that they cover
+        ([event(0, "Anna", 0), event(1, "Anna", 5), event(2, "bob", 5), event(3, None, 5)], [(" anna ", at(2)), ("", at(0))]),
+        ([event(4, "bob", 20), event(5, "anna", 21)], [("BOB", at(4)), ("anna", at(3))]),
+    ]
+    for events, entries in steps:
+        spark.createDataFrame(events, "message_id string, channel struct<name:string>, content string, sent_at timestamp").write.mode("append").parquet(chat)
+        spark.createDataFrame(entries, "channel string, added_at timestamp").write.mode("append").parquet(listed)
+        streams = (spark.readStream.schema(spark.read.parquet(p).schema).parquet(p) for p in (chat, listed))
+        for query in live_watchlist_job(*streams, out, topic, ck, NOW):
+            _run(query)
+    found = tables.parquet_scan(spark, out).collect()
+    assert sorted((r.message_id, r.channel) for r in found) == [("m1", "Anna"), ("m2", "bob"), ("m4", "bob"), ("m5", "anna")]
+    sent = [json.loads(bytes(r.value)) for r in topic.read(spark).collect()]
+    assert sorted(map(str, sent)) == sorted(str({"channel": r.channel, "message": r.message}) for r in found)

@@ -56,7 +56,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = LEA
 
 def letter_classes(words: int) -> int:
     """How many letter classes keep the cells of so many words small."""
-    return max(2, round((np.log2(words + 1) - 4) / 3))
+    return max(2, round((np.log2(words + 1) - 3) / 3))
 
 
 def cell(word: Column, classes: int) -> list[Column]:

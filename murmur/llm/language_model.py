@@ -42,7 +42,7 @@ SHARED = 32  # classes for rare endings
 ROUNDS = 7
 PRIOR = 2  # how strongly weights are held near zero
 _END_WORD, _END_TAIL = 1, 1 << 16
-_FREQUENT = 1 << 16  # words seen more often than one in so many tokens are known to all tasks
+_FREQUENT = 1 << 18  # words seen more often than one in so many tokens are known to all tasks
 _TOGETHER = 1 << 12  # contexts at once
 
 
@@ -191,7 +191,7 @@ def train(followed: DataFrame, class_of_symbol: np.ndarray, rows: int, rounds: i
     """A model of ``followed`` (context, class, n) by damped diagonal Newton steps."""
     weights = np.zeros((rows, GROUPS), np.float32)
     by_context = materialise(followed.groupBy("context").agg(F.collect_list(F.struct("class", "n")).alias("next")), "contexts")  # at most 256 each
-    by_context = by_context.repartition(by_context.count() // 50_000 + 1)
+    by_context = by_context.repartition(by_context.count() // 100_000 + 1)
     for _ in range(rounds):
 
         def run(batches, sent=packed(weights)):

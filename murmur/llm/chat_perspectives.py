@@ -3,11 +3,9 @@
 In each rendering one speaker is the assistant and the others are named users;
 ``trained`` marks the assistant's own words, which are the ones to learn.
 
-A rendering comes in parts of at most ``PART`` turn numbers, so that a long
-dialogue spreads over many tasks. Each participant gets every part, also those in
-which they are silent: joined in order, a participant's parts are the whole
-dialogue, and ``start`` says where in it each begins. A dialogue of system turns
-alone has no participants.
+A rendering is the whole dialogue, also the stretches in which its assistant is
+silent. Very long dialogues can be rendered in parts, to spread one over many tasks.
+A dialogue of system turns alone has no participants.
 
 Turns that are equal in all fields count once; different ones with one number
 follow each other by speaker and text. A turn without a dialogue or number stands
@@ -24,7 +22,6 @@ from pyspark.sql import functions as F
 
 from murmur.session import materialise
 
-PART = 64
 SYSTEM = "system"
 
 
@@ -39,22 +36,28 @@ def _join(one: DataFrame, other: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return one.join(renamed, reduce(Column.__and__, [one[k].eqNullSafe(renamed[f"_{k}"]) for k in keys])).drop(*[f"_{k}" for k in keys])
 
 
-def render(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text") -> DataFrame:
-    """conv_id, part, assistant (the speaker rendered as such), text,
-    ``trained``: start and end of the assistant's words in it, and ``start``: the
-    length of the parts before it; all in characters."""
+def render(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text", part: int | None = None) -> DataFrame:
+    """conv_id, assistant (the speaker rendered as such), text and ``trained``: start
+    and end of the assistant's words in it, in characters.
+
+    With ``part``, a rendering is cut at every so many turn numbers. Each participant
+    gets every part, numbered by ``part``; joined in order they are the whole
+    dialogue, and ``start`` says where in it each begins."""
     safe = lambda c: F.replace(F.replace(c, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
     speaker, text = F.coalesce(F.col(speaker_col), F.lit("unknown")), F.coalesce(F.col(text_col), F.lit(""))
     alone = F.col(id_col).isNull() | F.col(turn_col).isNull()
     said = turns.select(
         F.col(id_col).alias("conv_id"),
-        F.floor(F.col(turn_col) / PART).alias("part"),
+        (F.floor(F.col(turn_col) / part) if part else F.lit(0)).alias("part"),
         F.when(alone, F.xxhash64(speaker, text, F.col(turn_col))).alias("alone"),
         F.struct(F.col(turn_col).alias("turn"), safe(speaker).alias("speaker"), safe(text).alias("text")).alias("said"),
     )
     parts = said.groupBy("conv_id", "part", "alone").agg(F.sort_array(F.collect_set("said")).alias("said"))
-    speakers = said.select("conv_id", "alone", F.col("said.speaker").alias("assistant")).where(F.col("assistant") != SYSTEM).distinct()
-    each = _join(parts, speakers, ("conv_id", "alone"))
+    if part:
+        speakers = said.select("conv_id", "alone", F.col("said.speaker").alias("assistant")).where(F.col("assistant") != SYSTEM).distinct()
+        each = _join(parts, speakers, ("conv_id", "alone"))
+    else:
+        each = parts.withColumn("assistant", F.explode(F.array_remove(F.array_distinct("said.speaker"), SYSTEM)))
     pieces = F.transform("said", lambda t: F.struct(_opening(t["speaker"], F.col("assistant")).alias("opening"), t["text"].alias("text"), (t["speaker"] == F.col("assistant")).alias("own")))
     closing = "<|end|>\n"
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("trained"))
@@ -73,6 +76,8 @@ def render(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", sp
         F.array_join(F.transform("pieces", lambda p: F.concat(p["opening"], p["text"], F.lit(closing))), "").alias("text"),
         F.aggregate("pieces", begin, add, lambda done: done["trained"]).alias("trained"),
     )
+    if not part:
+        return rendered.drop("part", "alone")
     rendered = materialise(rendered, "renderings")
     keys = ("conv_id", "alone", "assistant", "part")
     before = Window.partitionBy(*keys[:3]).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -157,7 +157,7 @@ def test_languages_of_pages_with_little_text_come_from_other_evidence(spark):
 def test_each_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "cy", None), (1, 4, "bob", "Bye"), (1, 70, "ann", "Late")]
     rows += [(None, 1, "ann", "No dialogue"), (2, None, None, "No number"), (3, 0, "system", "Nobody speaks")]
-    found = chat_perspectives.render(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    found = chat_perspectives.render(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), part=64).collect()
     own = {(r.conv_id, r.part, r.assistant): r for r in found}
     assert set(own) == {*((1, part, who) for part in (0, 1) for who in ("ann", "bob", "cy")), (None, 0, "ann"), (2, None, "unknown")}
     bob = own[1, 0, "bob"]
@@ -168,10 +168,21 @@ def test_each_speaker_is_the_assistant_once(spark):
     assert [bob.text[s.start : s.end] for s in bob.trained] == ["Hello", "Bye"]
 
 
-def test_long_dialogues_are_whole_for_silent_speakers_too(spark):
+def test_long_dialogues_are_one_row_for_each_participant(spark):
+    # Made-up turns: two speakers alternate, and one speaks only once.
+    rows = [(0, "system", "Be kind."), (1, "cy", "Hi"), *((i, ("ann", "bob")[i % 2], f"Turn {i}") for i in range(2, 200))]
+    found = chat_perspectives.render(spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn int, role string, text string")).collect()
+    assert sorted(r.assistant for r in found) == ["ann", "bob", "cy"]
+    for r in found:
+        opening = {"system": "<|system|>", r.assistant: "<|assistant|>"}
+        assert r.text == "".join(f"{opening.get(s, f'<|user name={s}|>')}\n{t}<|end|>\n" for _, s, t in rows)
+        assert [r.text[s.start : s.end] for s in r.trained] == [t for _, s, t in rows if s == r.assistant]
+
+
+def test_parts_of_long_dialogues_are_whole_for_silent_speakers_too(spark):
     # Made-up turns: cy speaks once, and the third part has only system turns.
     rows = [(0, "system", "Be kind."), (1, "cy", "Hi"), *((i, ("ann", "bob")[i % 2], f"Turn {i}") for i in range(2, 128)), (130, "system", "Time is up.")]
-    found = chat_perspectives.render(spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn int, role string, text string")).collect()
+    found = chat_perspectives.render(spark.createDataFrame([(1, *r) for r in rows], "conv_id long, turn int, role string, text string"), part=64).collect()
     assert len(found) == 9
     for who in ("ann", "bob", "cy"):
         parts = sorted((r for r in found if r.assistant == who), key=lambda r: r.part)

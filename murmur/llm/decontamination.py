@@ -11,18 +11,23 @@ the benchmark's seeds. Around each common seed, the words of both texts are then
 compared: a leak is a stretch of 12 words, or the whole item if it is shorter,
 of which at least ten (five in six) are equal at the same places.
 
-Null and empty texts contain nothing. Items of fewer than eight words have no
-seed and aren't searched for. Rows that share an id are one document.
+Items of fewer than eight words are hashed whole, and only an exact copy of all their
+words is a leak. One or two words are everyday language, so an item of that length is
+found only in documents that consist of it.
+
+Null and empty texts contain nothing. Rows that share an id are one document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.frames import id_and_text, map_batches, slices
+from murmur.llm.frames import id_and_text, map_batches, slices, words
 from murmur.llm.word_hashes import word_hashes
 from murmur.session import materialise
 
@@ -30,21 +35,33 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 5, 6), (3, 4, 5, 6, 7))
 SPAN = 8
 STRETCH = 12
 LEAST_EQUAL = 5 / 6
+#: Shorter items are leaks only where a document has no other words.
+LEAST_QUOTED = 3
 #: Bits in the bitmap, as a power of two. A fuller one lets more words through to the join, never fewer.
 BITMAP = 26
 _REACH = STRETCH  # words on each side, enough for any stretch around a seed
 
 
-def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
-    """The seed's hash at each word that has the whole span after it."""
-    n = max(0, len(words) - SPAN + 1)
-    found = np.full(n, seed + 1, np.uint64)
-    for i in SEEDS[seed]:
+def _hashes(words: np.ndarray, places: Iterable[int], span: int, salt: int) -> np.ndarray:
+    """A hash of the words at ``places`` after each word that has ``span`` words from it on."""
+    n = max(0, len(words) - span + 1)
+    found = np.full(n, salt, np.uint64)
+    for i in places:
         found = (found ^ words[i : i + n]) * np.uint64(0xFF51AFD7ED558CCD)
         found ^= found >> np.uint64(33)
     return found
 
 
+def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
+    """The seed's hash at each word that has the whole span after it."""
+    return _hashes(words, SEEDS[seed], SPAN, seed + 1)
+
+
+def whole_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each ``length`` neighbouring words, as of a short item."""
+    return _hashes(words, range(length), length, len(SEEDS) + length)
+
+
 def _context(words: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """32 bits of each word from ``_REACH`` before to ``_REACH`` after the words
     ``at``, zero outside the text from ``first`` to ``last``."""
@@ -53,21 +70,25 @@ def _context(words: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndar
     return np.where(inside, words[np.clip(index, 0, len(words) - 1)] | np.uint64(1), np.uint64(0)).astype(np.uint32)
 
 
-def _seeded(texts: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
-    """Per seed in ``texts`` (doc_id, text): doc_id, hash and the words around.
-    With a bitmap, only of seeds that it has."""
+def _seeded(texts: DataFrame, lengths: list[int], bitmap: np.ndarray | None) -> DataFrame:
+    """Per seed in ``texts`` (doc_id, text), and per stretch of one of the short
+    ``lengths``: doc_id, hash and the words around. With a bitmap, only of hashes that
+    it has; without one, short stretches are only those that are a whole text."""
 
     def run(batches):
         for batch in slices(batches, most=2 << 20):
             words, begins = word_hashes(batch.column("text"))
-            for seed in range(len(SEEDS)):
-                hashes = seed_hashes(words, seed)
+            kinds = [(SPAN, seed_hashes, seed) for seed in range(len(SEEDS))] + [(length, whole_hashes, length) for length in lengths]
+            for span, hashed, kind in kinds:
+                hashes = hashed(words, kind)
                 at = np.arange(len(hashes))
                 if bitmap is not None:
                     slot = hashes >> np.uint64(64 - BITMAP)
                     at = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                 row = np.searchsorted(begins, at, "right") - 1
-                whole = at + SPAN <= begins[row + 1]  # not into the next text
+                whole = at + span <= begins[row + 1]  # not into the next text
+                if bitmap is None and span < SPAN:
+                    whole &= begins[row + 1] - begins[row] == span
                 at, row = at[whole], row[whole]
                 around = _context(words, at, begins[row], begins[row + 1])
                 for part in range(0, len(at), 1 << 16):
@@ -98,6 +119,11 @@ def equal_words(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     item = theirs != 0
     short = np.minimum(item.sum(axis=1), STRETCH)  # an item's own length if it is shorter
     best = np.zeros(len(ours), np.int64)
+    for width in range(1, SPAN):
+        copied = (short == width) & (equal[:, _REACH + width] - equal[:, _REACH] == width)
+        if width < LEAST_QUOTED:
+            copied &= (ours[:, _REACH - 1] == 0) & (ours[:, _REACH + width] == 0)
+        best[copied] = width
     for width in range(SPAN, STRETCH + 1):
         own = short == width
         if own.any():
@@ -111,9 +137,12 @@ def find_leaks(
 ) -> DataFrame:
     """doc_id, item_id and the most equal words in one stretch (n_equal), for
     each document and benchmark item that have a passage in common."""
-    items = _seeded(id_and_text(benchmark, item_id_col, item_text_col), None)
+    texts = id_and_text(benchmark, item_id_col, item_text_col)
+    length = F.size(words(F.col("text"))).alias("length")
+    lengths = sorted(r.length for r in texts.select(length).where(f"length > 0 and length < {SPAN}").distinct().collect())
+    items = _seeded(texts, lengths, None)
     items = materialise(items.select(F.col("doc_id").alias("item_id"), "seed", F.col("around").alias("item_around")).distinct(), "benchmark-seeds")
-    hits = _seeded(id_and_text(docs, id_col, text_col), _bitmap(items))
+    hits = _seeded(id_and_text(docs, id_col, text_col), lengths, _bitmap(items))
 
     def verify(batches):
         for batch in batches:

@@ -145,6 +145,23 @@ def test_leaks_with_up_to_two_substitutions_are_found(spark):
     assert decontamination.find_leaks(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_equal_a_scan_of_all_stretches(spark):
+    random.seed(8)
+    vocabulary = ["which", "of", "the", "following", "is", "Is"]
+    draw = lambda least, most: " ".join(random.choices(vocabulary, k=random.randint(least, most)))
+    items = [(i, draw(1, 7)) for i in range(40)]
+    texts = [(k, draw(0, 60 if k % 2 else 3)) for k in range(200)]
+    texts += [(200 + i, f"{draw(0, 9)} {item} {draw(0, 9)}") for i, item in items]
+    expected = set()
+    for (k, text), (i, item) in itertools.product(texts, items):
+        ours, theirs = text.lower().split(), item.lower().split()
+        quoted = any(ours[at : at + len(theirs)] == theirs for at in range(len(ours) - len(theirs) + 1))
+        if quoted if len(theirs) >= decontamination.LEAST_QUOTED else ours == theirs:
+            expected.add((k, i, len(theirs)))
+    found = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected and {n for *_, n in expected} == {*range(1, 8)}
+
+
 def test_quality_measures_equal_plain_python(spark):
     random.seed(6)
     texts = [(i, "".join(random.choices(["a ", "b ", "ab", "\n", "# ", "é\t", "$"], k=random.randint(0, 90)))) for i in range(150)]

@@ -26,6 +26,7 @@ from murmur.operators import (
     checks,
     lexicon,
     payload_fields,
+    phrases,
     ratings,
     records,
     scoring,
@@ -543,6 +544,15 @@ def scorer_calibrated_labels(spark, data_dir):
     return out.labels
 
 
+def phrase_sentiment_job(spark, data_dir):
+    """Every raw row scored from single words and with phrases learnt from ratings;
+    prints how often either agrees with people on held-out messages."""
+    lex, mods = lists(spark, data_dir)
+    out = phrases.phrase_sentiment_job(raw(spark, data_dir), _t(spark, data_dir, "rated_messages"), lex, mods, scratch_path(spark, "phrases"))
+    print(f"phrase sentiment: agreement {out.agreement} with phrases, {out.word_agreement} from words, on {out.held_out} held-out messages")
+    return out.scores
+
+
 def lexicon_calibration(spark, data_dir):
     """Proposed valences for lexicon tokens from human labels."""
     lex, _ = lists(spark, data_dir)

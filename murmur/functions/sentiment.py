@@ -123,11 +123,15 @@ class RuleScorer:
         self.roles = roles
         self.rules = rules
 
+    def tokens(self, text: str) -> list[str]:
+        """What counts as one token of ``text``, as typed."""
+        return tx.py_tokens(text)
+
     def __call__(self, text):
         if text is None:
             return None
         r = self.rules
-        toks = tx.py_tokens(text)
+        toks = self.tokens(text)
         if not toks:
             return 0.0
         lows = [t.lower() for t in toks]

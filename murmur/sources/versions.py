@@ -45,6 +45,11 @@ class VersionedTable:
         finally:
             stream.close()
 
+    def note(self) -> str | None:
+        """What the latest write noted, such as how far its source had been read."""
+        version = self.version()
+        return self._describe(version).get("note") if version else None
+
     def folders(self, version: int | None = None) -> list[str]:
         """Where the partitions of a version (the latest by default) lie."""
         version = self.version() if version is None else version
@@ -67,9 +72,10 @@ class VersionedTable:
         keys, version = list(partition_by), self.version()
         return self._commit(version, rows.schema, keys, self._add(rows, keys))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> int:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], note: str | None = None) -> int:
         """Replace the named partitions (``key=value/...``) by ``rows``, which belong
-        there; those without rows disappear. The others aren't read or written."""
+        there; those without rows disappear. The others aren't read or written.
+        ``note`` appears in the same step."""
         version = self.version()
         old = self._describe(version)
         gone = set(partitions)
@@ -77,7 +83,7 @@ class VersionedTable:
         new = self._add(rows, old["keys"])
         if stray := new.keys() & held.keys():
             raise ValueError(f"rows of partitions that aren't to be replaced: {sorted(stray)[:3]}")
-        return self._commit(version, StructType.fromJson(old["schema"]), old["keys"], held | new)
+        return self._commit(version, StructType.fromJson(old["schema"]), old["keys"], held | new, note)
 
     def _add(self, rows: DataFrame, keys: list[str]) -> dict[str, str]:
         """Write ``rows`` to a folder of their own; the partitions found there."""
@@ -89,8 +95,8 @@ class VersionedTable:
         found = self._files().globStatus(self._path("data", write, *(f"{k}=*" for k in keys))) or []
         return {"/".join(f.getPath().toString().split("/")[-len(keys) :]): write for f in found}
 
-    def _commit(self, after: int, schema: StructType, keys: list[str], partitions: dict[str, str]) -> int:
-        text = json.dumps({"schema": json.loads(schema.json()), "keys": keys, "partitions": partitions})
+    def _commit(self, after: int, schema: StructType, keys: list[str], partitions: dict[str, str], note: str | None = None) -> int:
+        text = json.dumps({"schema": json.loads(schema.json()), "keys": keys, "partitions": partitions, "note": note})
         draft = self._path("versions", f".{uuid.uuid4().hex}")
         stream = self._files().create(draft)
         stream.write(text.encode())

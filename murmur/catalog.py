@@ -23,6 +23,7 @@ from murmur.operators import (
     approx,
     audiences,
     calibration,
+    chatters,
     checks,
     lexicon,
     payload_fields,
@@ -34,11 +35,12 @@ from murmur.operators import (
     tokens,
     topic_reports,
 )
-from murmur.plans import ingest, maintenance, relay
+from murmur.plans import ingest, maintenance, refresh, relay
 from murmur.plans import scoring as scoring_jobs
 from murmur.session import scratch_path
 from murmur.sources import objectstore, tables
 from murmur.sources.topics import DEFAULT_TOPIC, Topic, distinct_records
+from murmur.sources.versions import VersionedTable
 from murmur.streaming import live
 
 ENVELOPES = "chat_envelopes"
@@ -193,6 +195,16 @@ def channel_audience_overlap(spark, data_dir):
     return audiences.channel_audience_overlap(_t(spark, data_dir, "chat_events"))
 
 
+def chatter_retention(spark, data_dir):
+    """Per channel and first week: how many newcomers come back in later weeks."""
+    return chatters.chatter_retention(_t(spark, data_dir, "chat_events"))
+
+
+def audience_flow(spark, data_dir):
+    """How often chatters go from one channel to another within half an hour."""
+    return chatters.audience_flow(_t(spark, data_dir, "chat_events"))
+
+
 def chat_relay_job(spark, data_dir):
     """Publish the watched channels' events to a topic; return them as read back."""
     topic = Topic(name=DEFAULT_TOPIC, path=scratch_path(spark, "relay-topic"))
@@ -544,6 +556,14 @@ def scorer_calibrated_labels(spark, data_dir):
     return out.labels
 
 
+def lexicon_refresh_job(spark, data_dir):
+    """Refresh the lexicon from human ratings, rescore all chat and report per channel
+    what changes."""
+    lex, mods = lists(spark, data_dir)
+    table = VersionedTable(spark, scratch_path(spark, "processed"))
+    return refresh.lexicon_refresh_job(raw(spark, data_dir), _t(spark, data_dir, "rated_messages"), lex, mods, scratch_path(spark, "lexicon"), table)
+
+
 def phrase_sentiment_job(spark, data_dir):
     """Every raw row scored from single words and with phrases learnt from ratings;
     prints how often either agrees with people on held-out messages."""

@@ -82,7 +82,10 @@ def test_preview_rows_are_scored_rows(spark, small_dir, capsys):
 
 def test_topic_clusters_cover_every_channel_row(spark, small_dir):
     raw = catalog.raw(spark, small_dir)
-    out = learning.message_topics(raw, k=4, max_iter=5, min_doc_freq=2).collect()
+    out = learning.message_topics(raw, k=4, max_iter=5).collect()
+    wordless = raw.where("channel is not null").where(~F.regexp_like("message", F.lit(r"\p{L}"))).count()
+    assert sum(r.messages for r in out if r.topic == -1) == wordless
+    assert all(len(r.top_terms) == 8 for r in out if r.topic >= 0)
     per_channel = {}
     for r in out:
         per_channel.setdefault(r.channel, []).append(r)

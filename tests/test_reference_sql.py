@@ -9,7 +9,7 @@ TABLES = ["chat_envelopes", "chat_events", "raw_messages", "sentiment_lexicon",
           "channel_watchlist", "rated_messages"]
 
 EXACT = [
-    "topic_source", "chat_record", "channel_filter", "channel_audience_overlap", "topic_profile", "late_arrival_report", "offset_gap_report",
+    "topic_source", "chat_record", "channel_filter", "channel_audience_overlap", "chatter_retention", "audience_flow", "topic_profile", "late_arrival_report", "offset_gap_report",
     "redelivery_report", "channel_daily_volume", "top_channels_by_volume", "channel_daily_rank",
     "channel_first_last_seen", "hour_over_hour_change", "watchlist_coverage", "message_length_profile",
     "volume_anomaly_detection", "spam_burst_detection", "chat_sessions", "window_consistency_check",

@@ -1,7 +1,9 @@
 """The delivery log neither loses nor repeats a batch when a run dies."""
 
 import datetime as dt
+import glob
 import json
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,3 +40,12 @@ def test_log_and_table_survive_a_run_that_dies_between_them(spark, monkeypatch):
     land()
     assert logged() == sorted([*first, *second])
     assert spark.read.parquet(raw).count() == 115
+
+
+def test_a_replay_writes_few_files_an_hour(spark):
+    source, raw, log, ck = (scratch_path(spark, name) for name in ("source", "raw", "log", "ck"))
+    _deliver(spark, source, range(600))
+    delivery.logged_ingest_job(spark, Topic(path=source), raw, log, ck, NOW, writers_per_hour=1).awaitTermination()
+    files = Counter(f.rpartition("/")[0] for f in glob.glob(f"{raw.removeprefix('file:')}/batch=*/dt=*/hr=*/*.parquet"))
+    assert len(files) == 10 and set(files.values()) == {1}
+    assert spark.read.parquet(raw).count() == 600

@@ -59,6 +59,14 @@ def test_several_tasks_write_one_hour(spark):
     assert tables.parquet_scan(spark, out).count() == 400
 
 
+def test_a_topic_of_many_files_lands_in_few_micro_batches(spark, monkeypatch):
+    folder, started, start = scratch_path(spark, "tables"), [], ingest.ingest_job
+    envelopes(spark, 0, 90).repartition(9).write.parquet(tables.table_path(folder, "chat_envelopes"))
+    monkeypatch.setattr(ingest, "ingest_job", lambda *a, **b: started.append(start(*a, **b)) or started[-1])
+    assert sorted(r.message for r in catalog.micro_batch_trigger(spark, folder).collect()) == sorted(f"good {i}" for i in range(90))
+    assert 1 < sum(p.numInputRows > 0 for p in started[0].recentProgress) <= 4
+
+
 def test_land_score_land_and_score_the_rest(spark, fixture_lists):
     source, raw, processed = (scratch_path(spark, name) for name in ("topic", "raw", "processed"))
     places = {"lexicon": scratch_path(spark, "lexicon"), "modifiers": scratch_path(spark, "modifiers")}

@@ -15,9 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.session import materialise
+from murmur.session import materialise, settings
 
 LEAST_CHATTERS = 10
+# A task holds its pairs in memory, so their number decides how many tasks there are. Spark
+# would go by the size of what it reads, which is small beside the pairs made from it.
+PAIRS_PER_TASK = 1_000_000
+CHANNELS_PER_PART = 200
 
 
 def audiences(events: DataFrame, least_chatters: int = LEAST_CHATTERS) -> DataFrame:
@@ -37,13 +41,30 @@ def audiences(events: DataFrame, least_chatters: int = LEAST_CHATTERS) -> DataFr
     return members.join(steps, ["channel", "spread"])
 
 
+def rarest_members(members: DataFrame, least_overlap: float) -> DataFrame:
+    """The chatters of each audience of whom it shares one with every other audience that
+    it overlaps by ``least_overlap`` or more."""
+    return members.where((F.col("spread") > 1) & (F.col("rarer") <= F.col("chatters") - F.ceil(F.col("chatters") * least_overlap)))
+
+
+def tasks_for_pairs(members: DataFrame, searching: DataFrame, least_overlap: float) -> int:
+    """Among how many tasks to deal the pairs that :func:`candidate_pairs` compares."""
+    found = rarest_members(members, least_overlap).join(searching.withColumn("_searches", F.lit(1)), "channel", "left")
+    meetings = found.groupBy("chatter").agg((F.count("_searches") * F.count(F.lit(1))).alias("n"))
+    return 1 + (meetings.agg(F.sum("n")).first()[0] or 0) // PAIRS_PER_TASK
+
+
 def candidate_pairs(members: DataFrame, searching: DataFrame, least_overlap: float) -> DataFrame:
     """Pairs of channels (a, b), ``a`` having the smaller audience, that may overlap by
     ``least_overlap`` or more; one of each is in ``searching`` (channel)."""
-    rarest = members.where((F.col("spread") > 1) & (F.col("rarer") <= F.col("chatters") - F.ceil(F.col("chatters") * least_overlap)))
-    one = rarest.join(searching, "channel", "left_semi").select("chatter", F.struct(F.col("chatters").alias("size"), "channel").alias("one"))
-    other = rarest.select("chatter", F.struct(F.col("chatters").alias("size"), "channel").alias("other"))
-    pairs = one.join(other, "chatter").where("one.channel <> other.channel").select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    channel = F.struct(F.col("chatters").alias("size"), "channel")
+    # The channels of a chatter seen in many are dealt into parts, each paired with all.
+    parts = F.ceil(F.col("spread") / CHANNELS_PER_PART)
+    rarest = rarest_members(members, least_overlap)
+    one = rarest.join(searching, "channel", "left_semi").select("chatter", F.pmod(F.xxhash64("channel"), parts).alias("part"), channel.alias("one"))
+    other = rarest.select("chatter", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), channel.alias("other"))
+    pairs = one.repartition("chatter", "part").join(other, ["chatter", "part"]).where("one.channel <> other.channel")
+    pairs = pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     return pairs.where(F.col("a.size") >= F.col("b.size") * least_overlap).distinct()
 
 
@@ -73,7 +94,9 @@ def channel_audience_overlap(events: DataFrame, k: int = 10, least_chatters: int
             F.col("side.own.channel").alias("channel"), F.col("side.other.channel").alias("neighbour"), F.col("side.own.size").alias("chatters"), "shared", "overlap"
         )
         best = near.join(searching, "channel", "left_semi").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        best = materialise(best.select("channel", "neighbour", "rank", "chatters", "shared", "overlap"), "neighbours")
+        tasks = tasks_for_pairs(members, searching, least)
+        with settings(events.sparkSession, {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            best = materialise(best.select("channel", "neighbour", "rank", "chatters", "shared", "overlap"), "neighbours")
         if not least:
             return reduce(DataFrame.union, found, best)
         done = best.where(F.col("rank") == k).select("channel")

@@ -47,3 +47,15 @@ def test_only_pairs_that_pass_both_filters_are_compared(spark):
         similar = {(a, b) for a in sets for b in sets if a != b and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])}
         assert similar <= pairs | {(b, a) for a, b in pairs}
         assert len(pairs) < len(sets) * (len(sets) - 1) / 2
+
+
+def test_tasks_grow_with_the_pairs_that_they_hold(spark, monkeypatch):
+    events, sets = _events(spark)
+    members = audiences.audiences(events)
+    searching = members.select("channel").distinct()
+    whole = {tuple(r) for r in audiences.candidate_pairs(members, searching, 0.0).collect()}
+    monkeypatch.setattr(audiences, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(audiences, "CHANNELS_PER_PART", 5)
+    spread = [sum(u in own for own in sets.values()) for u in set().union(*sets.values())]
+    assert audiences.tasks_for_pairs(members, searching, 0.0) == 1 + sum(n * n for n in spread if n > 1) // 100 > 10
+    assert {tuple(r) for r in audiences.candidate_pairs(members, searching, 0.0).collect()} == whole
